@@ -1,0 +1,26 @@
+"""Joins against small dimension tables, broadcast only behind a size check.
+
+The small side is counted first. Under the bound it is broadcast, so the large
+side is never shuffled on a skewed key such as a busy city. Over the bound the
+join is left to the planner, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airloom.config import max_broadcast_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: list[str] | str,
+    how: str = "left",
+    max_rows: int | None = None,
+) -> DataFrame:
+    bound = max_broadcast_rows(big.sparkSession) if max_rows is None else max_rows
+    if small.limit(bound + 1).count() <= bound:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
