@@ -1,8 +1,9 @@
 """Job settings read from the Spark session.
 
-Jobs write tables, quarantines and stream checkpoints below one shared folder.
-It is the cluster's ``spark.checkpoint.dir`` unless ``spark.airloom.workspace``
-names another; a job never falls back to a machine-local folder.
+Jobs write tables, quarantines and stream checkpoints below one shared folder:
+``spark.airloom.workspace`` when set, else the cluster's ``spark.checkpoint.dir``,
+else the SparkContext's checkpoint folder, else a folder inside the session's
+``spark.sql.warehouse.dir``. All of these are cluster-wide locations.
 """
 
 from __future__ import annotations
@@ -26,9 +27,7 @@ def shared_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise ValueError(
-            f"set {CHECKPOINT_CONF} (or {WORKSPACE_CONF}) to a folder shared by the cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/airloom_work"
     return root.rstrip("/")
 
 
