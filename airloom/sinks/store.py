@@ -55,11 +55,12 @@ def dedup_batch(batch: DataFrame) -> DataFrame:
     return conform(batch).dropDuplicates(KEY_COLUMNS)
 
 
-def upsert(batch: DataFrame, path: str, staging_root: str) -> DataFrame:
+def upsert(batch: DataFrame, path: str, staging_root: str, delete_keys: DataFrame | None = None) -> DataFrame:
     """Upsert ``batch`` into the table at ``path`` on (timestamp, city); the incoming row wins.
 
-    Only the UTC dates present in the batch are read, merged and rewritten. Running
-    the same upsert again leaves the table unchanged. Returns the deduplicated batch.
+    Only the UTC dates present in the batch (or in ``delete_keys``, keys to remove)
+    are read, merged and rewritten. Running the same upsert again leaves the table
+    unchanged. Returns the deduplicated batch.
     """
     spark = batch.sparkSession
     incoming = _partitioned(dedup_batch(batch))
@@ -67,9 +68,13 @@ def upsert(batch: DataFrame, path: str, staging_root: str) -> DataFrame:
     incoming.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stage}/batch")
     staged_batch = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/batch")
     if table_exists(spark, path):
-        touched = staged_batch.select(PARTITION_COLUMN).distinct()
+        replaced = staged_batch.select(*KEY_COLUMNS, PARTITION_COLUMN)
+        if delete_keys is not None:
+            removed = delete_keys.select(*KEY_COLUMNS).withColumn(PARTITION_COLUMN, utc_date(F.col("timestamp")))
+            replaced = replaced.unionByName(removed)
+        touched = replaced.select(PARTITION_COLUMN).distinct()
         stored = spark.read.schema(STORED_SCHEMA).parquet(path).join(touched, PARTITION_COLUMN, "left_semi")
-        kept = stored.join(staged_batch.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+        kept = stored.join(replaced.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
         merged = kept.unionByName(staged_batch)
     else:
         merged = staged_batch

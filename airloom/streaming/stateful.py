@@ -1,0 +1,70 @@
+"""History columns on a stream of readings, with each city's last 48 readings as state.
+
+Row-based windows are not available on streams, so a grouped stateful operator
+(``applyInPandasWithState``) keeps, per city, the timestamps and index values of
+its 48 most recent readings, nulls included. Each batch's rows are sorted by
+time before they extend the state. A reading at or before the newest one already
+in state is set aside with ``late = true`` and no history; the batch refresh
+path recomputes such readings. On in-order input the stream equals the batch
+history window. State per city is bounded at 48 entries.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from airloom.functions.history import HISTORY_LENGTH, history_features
+
+OUTPUT_SCHEMA = "city string, timestamp timestamp, aqi double, aqi_history array<double>, late boolean"
+STATE_SCHEMA = "times array<timestamp>, values array<double>"
+
+
+def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    (city,) = key
+    if state.exists:
+        times, values = state.get
+        times, values = list(times), list(values)
+    else:
+        times, values = [], []
+    frame = pd.concat(list(batches), ignore_index=True).sort_values("timestamp", kind="stable")
+    newest = times[-1] if times else None
+    out_hist, out_late = [], []
+    for ts, aqi in zip(frame["timestamp"], frame["aqi"]):
+        if newest is not None and ts <= newest:
+            out_hist.append(None)
+            out_late.append(True)
+            continue
+        out_hist.append([v for v in values if v is not None and not pd.isna(v)])
+        out_late.append(False)
+        times.append(ts)
+        values.append(None if pd.isna(aqi) else float(aqi))
+        times, values = times[-HISTORY_LENGTH:], values[-HISTORY_LENGTH:]
+        newest = ts
+    state.update((times, values))
+    yield pd.DataFrame(
+        {
+            "city": city,
+            "timestamp": frame["timestamp"].to_numpy(),
+            "aqi": frame["aqi"].to_numpy(),
+            "aqi_history": out_hist,
+            "late": out_late,
+        }
+    )
+
+
+def with_stream_history(readings: DataFrame) -> DataFrame:
+    """Streaming (city, timestamp, aqi) -> the same rows with ``aqi_history``, ``late`` and history columns."""
+    # Ship the state function by value so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    hist = readings.select("city", "timestamp", "aqi").groupBy("city").applyInPandasWithState(
+        _advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    cols = history_features(F.col("aqi_history"))
+    return hist.select("*", *[c.alias(n) for n, c in cols.items()])
