@@ -115,22 +115,28 @@ def air_record(v: Column, city: Column) -> Column:
     return F.struct(*fields)
 
 
-def hour_index(v: Column, fetched_at: Column) -> Column:
+# The hourly block as one typed struct. Its 13 long numeric series are read by the
+# JSON reader straight into typed arrays, which is several times faster than
+# casting each element out of the VARIANT value.
+HOURLY_TYPE = "struct<" + ", ".join(f"{src}: array<double>" for src, _ in HOURLY_FIELDS) + ">"
+
+
+def hourly_block(body: Column) -> Column:
+    return F.from_json(body, f"struct<hourly: {HOURLY_TYPE}>").getField("hourly")
+
+
+def hour_index(v: Column, fetched_at: Column, hourly: Column) -> Column:
     """min(fetch hour in the payload's own zone, length of the temperature series - 1), 0-based."""
     offset = F.coalesce(_get(v, "$.utc_offset_seconds", "bigint"), F.lit(0).cast("bigint"))
-    temps = _get(v, "$.hourly.temperature_2m", "array<double>")
-    return F.least(utc_hour(fetched_at, offset), F.size(temps) - F.lit(1)).cast("long")
+    return F.least(utc_hour(fetched_at, offset), F.size(hourly["temperature_2m"]) - F.lit(1)).cast("long")
 
 
-def hourly_values(v: Column, idx: Column) -> list[Column]:
-    return [F.get(_get(v, f"$.hourly.{src}", "array<double>"), idx).alias(name) for src, name in HOURLY_FIELDS]
+def hourly_values(hourly: Column, idx: Column) -> list[Column]:
+    return [F.get(hourly[src], idx).alias(name) for src, name in HOURLY_FIELDS]
 
 
-def day_slices(v: Column) -> list[Column]:
-    return [
-        F.slice(_get(v, f"$.hourly.{src}", "array<double>"), 1, DAY_HOURS).alias(name)
-        for src, name in DAY_SLICE_FIELDS
-    ]
+def day_slices(hourly: Column) -> list[Column]:
+    return [F.slice(hourly[src], 1, DAY_HOURS).alias(name) for src, name in DAY_SLICE_FIELDS]
 
 
 def daily_json(v: Column) -> Column:
@@ -138,9 +144,8 @@ def daily_json(v: Column) -> Column:
     return F.when(daily.isNotNull() & ~F.is_variant_null(daily), F.to_json(daily))
 
 
-def weather_record(v: Column, fetched_at: Column) -> Column:
+def weather_record(v: Column, hourly: Column, idx: Column) -> Column:
     """The 22-field weather record of an accepted response."""
-    idx = hour_index(v, fetched_at)
     fields = [
         F.lit(WEATHER).alias("source"),
         _get(v, "$.current_weather.temperature", "double").alias("current_temp_c"),
@@ -148,8 +153,8 @@ def weather_record(v: Column, fetched_at: Column) -> Column:
         _get(v, "$.current_weather.winddirection", "double").alias("current_wind_dir"),
         _get(v, "$.current_weather.weathercode", "bigint").alias("weathercode"),
     ]
-    fields += hourly_values(v, idx)
-    fields += day_slices(v)
+    fields += hourly_values(hourly, idx)
+    fields += day_slices(hourly)
     fields.append(daily_json(v).alias("daily"))
     return F.struct(*fields)
 
@@ -163,10 +168,14 @@ def air_records(verdicts: DataFrame) -> DataFrame:
 def weather_records(verdicts: DataFrame) -> DataFrame:
     """(city, fetched_at_utc, hour_index, openmeteo) for accepted weather responses."""
     ok = verdicts.filter((F.col("provider") == F.lit(WEATHER)) & F.col("accepted"))
-    return ok.select(
+    with_hourly = ok.select(*POLL_KEY, "_v", hourly_block(F.col("body")).alias("_hourly"))
+    with_idx = with_hourly.withColumn(
+        "hour_index", hour_index(F.col("_v"), F.col("fetched_at_utc"), F.col("_hourly"))
+    )
+    return with_idx.select(
         *POLL_KEY,
-        hour_index(F.col("_v"), F.col("fetched_at_utc")).alias("hour_index"),
-        weather_record(F.col("_v"), F.col("fetched_at_utc")).alias("openmeteo"),
+        "hour_index",
+        weather_record(F.col("_v"), F.col("_hourly"), F.col("hour_index")).alias("openmeteo"),
     )
 
 
