@@ -2,7 +2,8 @@
 
 Scalar features are Column expressions over a snapshot's two records; history
 features come from one array per reading built by a skew-safe window
-(:func:`airloom.operators.sequence.with_previous`). The whole table is one lazy plan.
+(:func:`airloom.operators.sequence.with_previous`). Readings are checkpointed
+once before the window, so each payload is parsed a single time.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airloom.config import ensure_checkpoint_dir
 from airloom.functions.calendar import time_features
 from airloom.functions.history import HISTORY_LENGTH, history_features
 from airloom.functions.pollution import aqi_category_label, aqi_category_ordinal, pollution_indices
@@ -98,8 +100,16 @@ def with_aqi_history(readings_df: DataFrame, chunk_seconds: int) -> DataFrame:
     return prev.withColumn("aqi_history", values).drop("_prev", "_aqi")
 
 
-def feature_rows(readings_df: DataFrame, chunk_seconds: int) -> DataFrame:
-    """The 68-column feature table, typed as declared, from snapshot readings."""
+def feature_rows(readings_df: DataFrame, chunk_seconds: int, materialize: bool = True) -> DataFrame:
+    """The 68-column feature table, typed as declared, from snapshot readings.
+
+    The history window reads the readings twice (chunk tails and the rows
+    themselves), so by default the readings are first checkpointed to the shared
+    checkpoint folder: payloads are parsed once and the lineage is cut.
+    """
+    if materialize:
+        ensure_checkpoint_dir(readings_df.sparkSession)
+        readings_df = readings_df.checkpoint()
     hist = with_aqi_history(readings_df, chunk_seconds)
     cols = scalar_columns()
     cols.update(history_features(F.col("aqi_history")))

@@ -61,14 +61,13 @@ def with_previous(
 
     prev_in = F.col("_prev_in")
     no_entries = F.filter(prev_in, lambda x: F.lit(False))
-    # Heads keep the window's (key, chunk) partitioning, so this join moves only the
-    # small carry table; adaptive execution broadcasts it when its measured size is small.
-    heads = win.filter(F.col("_rn") <= n).join(carry, [key, CHUNK], "left").withColumn(
-        out, _last_n(F.concat(F.coalesce(F.col("_carry"), no_entries), prev_in), n)
+    # One join for every row: the window output keeps its (key, chunk) partitioning, so
+    # only the small carry table moves; rows past the first n of a chunk ignore it.
+    joined = win.join(carry, [key, CHUNK], "left")
+    prev = F.when(F.col("_rn") > n, prev_in).otherwise(
+        _last_n(F.concat(F.coalesce(F.col("_carry"), no_entries), prev_in), n)
     )
-    body = win.filter(F.col("_rn") > n).withColumn(out, prev_in)
-    helpers = ["_prev_in", "_rn", "_cnt", "_carry", CHUNK]
-    return heads.drop(*helpers).unionByName(body.drop(*helpers))
+    return joined.withColumn(out, prev).drop("_prev_in", "_rn", "_cnt", "_carry", CHUNK)
 
 
 def with_time_context(

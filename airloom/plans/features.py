@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.config import history_chunk_seconds, new_workspace
+from airloom.config import ensure_checkpoint_dir, history_chunk_seconds, new_workspace
 from airloom.functions.calendar import dow_cyclic as dow_cyclic_columns
 from airloom.functions.history import history_features
 from airloom.operators import features as feat
@@ -153,7 +153,8 @@ def target_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = common.readings(spark, tables_dir).select(*READING_KEY, "aqicn")
+    ensure_checkpoint_dir(spark)
+    r = common.readings(spark, tables_dir).select(*READING_KEY, "aqicn").checkpoint()
     return feat.with_aqi_history(r, history_chunk_seconds(spark))
 
 

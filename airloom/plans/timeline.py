@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airloom.config import history_chunk_seconds
+from airloom.config import ensure_checkpoint_dir, history_chunk_seconds
 from airloom.functions.numeric import minutes_between, rnd, utc_date
 from airloom.functions.pollution import aqi_category_ordinal
 from airloom.operators.lookup import join_small
@@ -48,7 +48,8 @@ def latest_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive readings of a city more than two hours apart."""
-    r = _aqi_readings(spark, tables_dir).select("city", "timestamp")
+    ensure_checkpoint_dir(spark)
+    r = _aqi_readings(spark, tables_dir).select("city", "timestamp").checkpoint()
     prev = with_previous(r, "city", "timestamp", 1, [], "_prev", history_chunk_seconds(spark))
     start = F.get(F.col("_prev"), 0).getField("timestamp")
     gaps = prev.select(
