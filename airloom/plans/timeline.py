@@ -104,7 +104,8 @@ def clock_time_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def observed_future_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels from later readings: the index 1-2 hours ahead and the next UTC day's mean."""
-    r = _aqi_readings(spark, tables_dir).select("city", "timestamp", "aqi")
+    ensure_checkpoint_dir(spark)
+    r = _aqi_readings(spark, tables_dir).select("city", "timestamp", "aqi").checkpoint()
     ctx = with_time_context(r, "city", "timestamp", 0, 2 * 3600, _clock_chunk_seconds(spark))
     ctx = ctx.withColumn("_us", F.unix_micros("timestamp"))
     w = Window.partitionBy("city", CHUNK).orderBy("_us").rangeBetween(HOUR_US, 2 * HOUR_US - 1)
