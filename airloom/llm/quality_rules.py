@@ -116,10 +116,9 @@ def measure(text: bytes) -> tuple:
                 every[at] += 1
                 np.subtract.at(every, at + length, 1)
                 n_repeat_words = int(np.count_nonzero(np.cumsum(every)[:n]))
-    return (
-        n, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-        n_dup_lines / len(lines) if lines else 0.0, dup_chars / word_chars if word_chars else 0.0, top, repeated,
-    )
+    line_share = n_dup_lines / len(lines) if lines else 0.0
+    char_share = dup_chars / word_chars if word_chars else 0.0
+    return n, word_chars, n_symbols, n_dup_lines, n_repeat_words, line_share, char_share, top, repeated
 
 
 def _measures(texts: pa.Array) -> pa.Array:
