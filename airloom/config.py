@@ -3,7 +3,8 @@
 Jobs write tables, quarantines and stream checkpoints below one shared folder:
 ``spark.airloom.workspace`` when set, else the cluster's ``spark.checkpoint.dir``,
 else the SparkContext's checkpoint folder, else a folder inside the session's
-``spark.sql.warehouse.dir``. All of these are cluster-wide locations.
+``spark.sql.warehouse.dir``. On a cluster the folder must be one that all executors
+share; a local master may use any.
 """
 
 from __future__ import annotations
@@ -14,10 +15,8 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.airloom.workspace"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-BROADCAST_ROWS_CONF = "spark.airloom.maxBroadcastRows"
 CHUNK_HOURS_CONF = "spark.airloom.historyChunkHours"
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_CHUNK_HOURS = 24
 
 
@@ -27,7 +26,10 @@ def shared_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/airloom_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError(f"set {WORKSPACE_CONF} or {CHECKPOINT_CONF} to a folder that all executors share")
+        root = warehouse.rstrip("/") + "/airloom_work"
     return root.rstrip("/")
 
 
@@ -44,9 +46,5 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/airloom/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
-
-
 def history_chunk_seconds(spark: SparkSession) -> int:
     return int(float(spark.conf.get(CHUNK_HOURS_CONF, str(DEFAULT_CHUNK_HOURS))) * 3600)

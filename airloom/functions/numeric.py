@@ -59,3 +59,12 @@ def utc_hour(ts: Column, offset_seconds: Column | None = None) -> Column:
 
 def minutes_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
+
+
+#: Decimal notation; casts alone would also take suffixes such as "12d".
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def number_from_text(text: Column) -> Column:
+    """The number that a text writes out in full; null for any other text."""
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))

@@ -14,7 +14,6 @@ from airloom.operators.landing import (
     weather_records,
     with_verdicts,
 )
-from airloom.operators.lookup import join_small
 
 
 def city_match_key(city: Column) -> Column:
@@ -39,7 +38,7 @@ def pair_records(air: DataFrame, weather: DataFrame) -> DataFrame:
 
 def attach_coordinates(snapshots: DataFrame, locations: DataFrame) -> DataFrame:
     keyed = snapshots.withColumn("_city_key", city_match_key(F.col("city")))
-    return join_small(keyed, coordinates(locations), "_city_key", "left").drop("_city_key")
+    return keyed.join(coordinates(locations), "_city_key", "left").drop("_city_key")
 
 
 def snapshots_from_verdicts(verdicts: DataFrame, locations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airloom.functions.numeric import utc_hour
+from airloom.functions.numeric import number_from_text, utc_hour
 from airloom.schemas import (
     CURRENT_WEATHER_KEYS,
     DAY_SLICE_FIELDS,
@@ -81,7 +81,10 @@ def weather_verdict(v: Column) -> tuple[Column, Column]:
 
 def with_verdicts(deliveries: DataFrame) -> DataFrame:
     """Adds the parsed body ``_v``, ``accepted`` and ``reason`` to landed or deduplicated rows."""
-    parsed = deliveries.withColumn("_v", F.try_parse_json("body"))
+    # Inside brackets, anything after the body's one value makes the text invalid or a second element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    single = F.variant_get(listed, "$[1]", "variant").isNull()
+    parsed = deliveries.withColumn("_v", F.when(single, F.variant_get(listed, "$[0]", "variant")))
     v, body, provider = F.col("_v"), F.col("body"), F.col("provider")
     air_ok, air_reason = air_verdict(v, body)
     met_ok, met_reason = weather_verdict(v)
@@ -102,10 +105,10 @@ def air_record(v: Column, city: Column) -> Column:
     fields = [
         F.lit(AIR).alias("source"),
         F.coalesce(_get(v, "$.data.city.name", "string"), city).alias("station"),
-        _get(v, "$.data.aqi", "double").alias("aqi"),
+        number_from_text(_get(v, "$.data.aqi", "string")).alias("aqi"),
         _get(v, "$.data.dominentpol", "string").alias("dominant_pollutant"),
     ]
-    fields += [_get(v, f"$.data.iaqi.{code}.v", "double").alias(name) for code, name in IAQI_FIELDS]
+    fields += [number_from_text(_get(v, f"$.data.iaqi.{code}.v", "string")).alias(name) for code, name in IAQI_FIELDS]
     fields += [
         F.coalesce(_get(v, f"$.data.forecast.daily.{kind}", FORECAST_TYPE.simpleString()), empty).alias(
             f"forecast_{kind}"

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airloom.operators.lookup import join_small
-from airloom.schemas import FEATURE_COLUMNS, FEATURE_TYPES, KEY_COLUMNS, NUMERIC_FEATURES
+from airloom.config import ensure_checkpoint_dir
+from airloom.functions.numeric import number_from_text
+from airloom.schemas import FEATURE_COLUMNS, FEATURE_TYPES, KEY_COLUMNS
 
 # Split on commas that are outside double quotes (standard CSV quoting).
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -28,7 +29,8 @@ def _unquote(f: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, quotes removed and doubled quotes undone."""
-    return F.transform(F.split(line, _CSV_SPLIT, -1), _unquote)
+    quoted = F.transform(F.split(line, _CSV_SPLIT, -1), _unquote)
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -44,54 +46,55 @@ def headers(lines: DataFrame) -> DataFrame:
 
 
 def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, ragged): rows as (file_name, line_no, fields map of the 68 names to text).
+    """(rows, ragged): rows as (file_name, line_no, fields, values), the 68 texts by name and in order.
+
+    Lines are parsed once and kept in the checkpoint folder for both results.
 
     Ragged lines, and data lines of a file without a header line, carry a reason.
     """
     lines = distinct_lines(lines)
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
     data = data.withColumn("_fields", csv_fields(F.col("line")))
-    joined = join_small(data, headers(lines), "file_name", "left")
+    ensure_checkpoint_dir(lines.sparkSession)
     ok = F.col("_width").isNotNull() & (F.size("_fields") == F.col("_width"))
-
-    def field(i: int) -> Column:
-        pos = F.col("_pos")[i]
-        value = F.when(pos > 0, F.element_at(F.col("_fields"), F.greatest(pos, F.lit(1))))
-        return F.when(value != F.lit(""), value)
-
-    fields = F.map_from_arrays(
-        F.array(*[F.lit(n) for n in FEATURE_COLUMNS]), F.array(*[field(i) for i in range(len(FEATURE_COLUMNS))])
-    )
-    rows = joined.filter(ok).select("file_name", "line_no", fields.alias("fields"))
+    found = F.transform("_pos", lambda p: F.when(p > 0, F.get(F.col("_fields"), p - 1)))
+    values = F.when(ok, F.transform(found, lambda v: F.when(v != F.lit(""), v)))
+    joined = data.join(headers(lines), "file_name", "left").withColumn("_values", values)
+    joined = joined.select("file_name", "line_no", "line", "_width", F.size("_fields").alias("_size"), "_values").checkpoint()
+    ok = F.col("_values").isNotNull()
+    fields = F.map_from_arrays(F.array(*[F.lit(n) for n in FEATURE_COLUMNS]), F.col("_values"))
+    rows = joined.filter(ok).select("file_name", "line_no", fields.alias("fields"), F.col("_values").alias("values"))
     reason = F.when(F.col("_width").isNull(), F.lit("file has no header line")).otherwise(
-        F.format_string("line has %d fields, header has %d", F.size("_fields"), F.col("_width"))
+        F.format_string("line has %d fields, header has %d", F.col("_size"), F.col("_width"))
     )
     ragged = joined.filter(~ok).select("file_name", "line_no", "line", reason.alias("reason"))
     return rows, ragged
 
 
-def _number(text: Column) -> Column:
-    d = text.try_cast("double")
-    return F.when(~F.isnan(d), d)
+#: A full date and time with an offset; casts alone would also take "2024" or "T10:00".
+_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 
 
 def coerce(rows: DataFrame) -> DataFrame:
-    """Typed feature columns from the text map: timestamps as UTC instants, numbers parsed.
+    """Typed feature columns from the texts: timestamps as UTC instants, numbers parsed.
 
-    Text that is not a number becomes null; integer columns take only whole numbers.
+    Text that is not a number, or not a full time with its offset, becomes null;
+    integer columns take only whole numbers.
     """
-    m = F.col("fields")
-    cols = {
-        "timestamp": F.try_to_timestamp(m["timestamp"]),
-        **{c: m[c] for c in _TEXT_COLUMNS},
-    }
-    for name in NUMERIC_FEATURES:
-        d = _number(m[name])
-        if isinstance(FEATURE_TYPES[name], T.LongType):
-            cols[name] = F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("long"))
+    parsed = rows.select("file_name", "line_no", "values", F.transform("values", number_from_text).alias("numbers"))
+    cols = []
+    for at, name in enumerate(FEATURE_COLUMNS):
+        text, number = F.get("values", F.lit(at)), F.get("numbers", F.lit(at))
+        if name == "timestamp":
+            value = F.when(text.rlike(_INSTANT), F.try_to_timestamp(text))
+        elif name in _TEXT_COLUMNS:
+            value = text
+        elif isinstance(FEATURE_TYPES[name], T.LongType):
+            value = F.when((number == F.floor(number)) & (F.abs(number) < F.lit(9.2e18)), number.cast("long"))
         else:
-            cols[name] = d
-    return rows.select("file_name", "line_no", *[cols[c].alias(c) for c in FEATURE_COLUMNS])
+            value = number
+        cols.append(value.alias(name))
+    return parsed.select("file_name", "line_no", *cols)
 
 
 def latest_per_key(typed: DataFrame) -> DataFrame:

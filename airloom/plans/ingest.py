@@ -88,7 +88,8 @@ def payload_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregations, with no join.
     """
     landed = tables.landed(spark, tables_dir)
-    exact = landed.groupBy("city", "fetched_at_utc", "provider", "body", "ingested_at").agg(
+    # Partitioned by response once; both groupings use it.
+    exact = landed.repartition(*LANDING_KEY).groupBy("city", "fetched_at_utc", "provider", "body", "ingested_at").agg(
         F.count(F.lit(1)).alias("_copies")
     )
     per_key = exact.groupBy(*LANDING_KEY).agg(

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airloom.config import new_workspace
 from airloom.operators import legacy
 from airloom.operators.features import as_value_map
-from airloom.operators.lookup import join_small
 from airloom.schemas import FEATURE_COLUMNS, NUMERIC_FEATURES
 from airloom.sinks import catalog, csvfiles, store
 from airloom.sources import tables
 
+log = logging.getLogger(__name__)
+
 AUDIT_RETENTION = 200
 STORE_BACKEND = "parquet feature table"
 
@@ -22,7 +26,7 @@ def feature_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, ragged = legacy.parse(tables.backup_lines(spark, tables_dir))
     ws = new_workspace(spark, "feature_csv_scan")
     ragged.write.mode("overwrite").parquet(f"{ws}/ragged_lines")
-    return rows
+    return rows.drop("values")
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +57,9 @@ def backup_csv_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     migrated = legacy.latest_per_key(typed).select(*FEATURE_COLUMNS)
     store.upsert(migrated, f"{ws}/{store.FEATURE_DIR}", f"{ws}/staging")
-    return as_value_map(store.read_features(spark, f"{ws}/{store.FEATURE_DIR}"))
+    table = store.read_features(spark, f"{ws}/{store.FEATURE_DIR}")
+    log.info("migrated %d backup rows to %s", table.count(), ws)
+    return as_value_map(table)
 
 
 def latest_backup_rows(lines: DataFrame) -> DataFrame:
@@ -63,12 +69,12 @@ def latest_backup_rows(lines: DataFrame) -> DataFrame:
     last_file = lines.groupBy(host.alias("host")).agg(F.max("file_name").alias("file_name"))
     rows, _ = legacy.parse(lines)
     typed = legacy.coerce(rows)
-    in_last = join_small(typed, last_file, "file_name", "inner")
+    in_last = typed.join(last_file, "file_name")
     w = Window.partitionBy("host").orderBy(F.col("line_no").desc())
     last_row = in_last.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
     widths = legacy.headers(lines).select("file_name", F.col("_width").cast("long").alias("feature_count"))
     published = last_row.filter(F.col("timestamp").isNotNull() & F.col("city").isNotNull())
-    return join_small(published, widths, "file_name", "left")
+    return published.join(widths, "file_name", "left")
 
 
 def backup_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +85,10 @@ def backup_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     csvfiles.write_backup(rows, f"{ws}/backup/publish")
     path = f"{ws}/{store.FEATURE_DIR}"
     store.upsert(rows, path, f"{ws}/staging")
-    catalog.create_training_view(store.read_features(spark, path))
+    catalog.create_training_view(store.read_features(spark, path), replace=False)
+    status = feature_store_status(spark, tables_dir)
+    status.write.parquet(f"{ws}/status")
+    log.info("feature store status: %s", status.first().asDict())
     return latest.select("host", "file_name", "line_no", "timestamp", "city", "feature_count")
 
 
@@ -120,10 +129,19 @@ def run_audit_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the run log to the audit table and keep its 200 newest entries."""
     ws = new_workspace(spark, "run_audit_tail")
     audit = f"{ws}/audit"
-    tables.run_history(spark, tables_dir).write.mode("append").parquet(audit)
-    kept = keep_latest_entries(spark.read.parquet(audit))
-    kept.write.mode("overwrite").parquet(f"{ws}/audit_tail")
-    return spark.read.parquet(f"{ws}/audit_tail")
+    return append_audit(tables.run_history(spark, tables_dir), audit)
+
+
+def append_audit(entries: DataFrame, audit: str) -> DataFrame:
+    """Append entries to the audit table at ``audit``, which then holds its newest 200 alone; returns it."""
+    spark = entries.sparkSession
+    if store.table_exists(spark, audit):
+        entries = spark.read.schema(entries.schema).parquet(audit).unionByName(entries)
+    staged = f"{audit}-{uuid.uuid4().hex[:12]}"
+    keep_latest_entries(entries).write.parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(audit)
+    store.delete_folder(spark, staged)
+    return spark.read.parquet(audit)
 
 
 def run_stage_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

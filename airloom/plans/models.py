@@ -71,7 +71,7 @@ def train_and_score(features: DataFrame, label: str, label_offset: int = 0) -> D
         trial = _pipeline(label_offset).fit(older).transform(newer)
         trial = trial.withColumn("_p", (F.col("_pred") - F.lit(label_offset)).cast("long"))
         model_acc = _accuracy(trial, label, "_p")
-        base_acc = _accuracy(newer.withColumn("_p", F.lit(majority)), label, "_p")
+        base_acc = _accuracy(newer.withColumn("_p", F.lit(majority_label(older, label))), label, "_p")
         use_model = model_acc >= base_acc
     if use_model:
         scored = _pipeline(label_offset).fit(train).transform(test)

@@ -39,7 +39,6 @@ def ingest(landed: DataFrame, locations: DataFrame, workspace: str) -> str:
 def snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "snapshot_ingest")
     landed, locs = tables.landed(spark, tables_dir), tables.locations(spark, tables_dir)
-    ingest(landed, locs, ws)
     root = ingest(landed, locs, ws)
     snaps, _ = snapdocs.scan(spark, root)
     return snapshot_summary(snaps)
@@ -79,6 +78,5 @@ def backfill(spark: SparkSession, snapshot_root: str, workspace: str) -> str:
 def snapshot_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = new_workspace(spark, "snapshot_backfill")
     root, _ = _written(spark, tables_dir, ws)
-    backfill(spark, root, ws)
     path = backfill(spark, root, ws)
     return feat.as_value_map(store.read_features(spark, path))

@@ -7,19 +7,21 @@ it stored, read back from the written files.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airloom.config import new_workspace
+from airloom.config import ensure_checkpoint_dir, new_workspace
 from airloom.operators.features import as_value_map
 from airloom.plans.features import feature_frame
 from airloom.schemas import FEATURE_COLUMNS, KEY_COLUMNS
 from airloom.sinks import catalog, csvfiles, store
 from airloom.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def _storage_type(t: T.DataType) -> str:
     if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -59,11 +61,10 @@ def union_evolving(batches: list[DataFrame]) -> DataFrame:
 
 
 def upsert_with_origin(stored: DataFrame, batch: DataFrame, workspace: str) -> DataFrame:
-    """Store ``stored``, upsert ``batch`` twice (the repeat must change nothing), return rows with origin."""
+    """Store ``stored``, upsert ``batch`` and return the rows with their origin."""
     path = f"{workspace}/{store.FEATURE_DIR}"
     store.write_features(stored, path)
     store.upsert(batch, path, f"{workspace}/staging")
-    store.upsert(batch, path, f"{workspace}/staging")
     spark = batch.sparkSession
     keys = store.dedup_batch(batch).select(*KEY_COLUMNS).withColumn("_from_batch", F.lit(True))
     table = store.read_features(spark, path).join(keys, KEY_COLUMNS, "left")
@@ -81,6 +82,8 @@ def append_history_batches(batches: list[DataFrame], workspace: str) -> DataFram
 
 def feature_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Get or create the versioned feature table and return its column catalog."""
+    if spark.catalog.tableExists(catalog.table_name()):
+        return catalog.stored_descriptions(spark)
     ws = new_workspace(spark, "feature_table_create")
     cat = catalog.descriptions(tables.feature_docs(spark, tables_dir))
     location = f"{ws}/{store.FEATURE_DIR}"
@@ -106,6 +109,7 @@ def store_with_backup(features: DataFrame, workspace: str, batch_id: str) -> Dat
         store.upsert(features, f"{workspace}/{store.FEATURE_DIR}", f"{workspace}/staging")
         stored = True
     except Exception:
+        log.exception("batch %s is backed up at %s but could not be stored", batch_id, backup)
         stored = False
     backed_up = spark.read.option("header", True).csv(backup).count()
     schema = "stored boolean, csv_backup string, written_at timestamp, feature_count bigint, backed_up_rows bigint"
@@ -114,8 +118,16 @@ def store_with_backup(features: DataFrame, workspace: str, batch_id: str) -> Dat
 
 
 def feature_store_with_backup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ws = new_workspace(spark, "feature_store_with_backup")
-    return store_with_backup(feature_frame(spark, tables_dir), ws, uuid.uuid4().hex[:12])
+    ensure_checkpoint_dir(spark)
+    rows = feature_frame(spark, tables_dir).checkpoint()
+    return store_with_backup(rows, new_workspace(spark, "feature_store_with_backup"), batch_name(rows))
+
+
+def batch_name(features: DataFrame) -> str:
+    """A name that follows from a batch's rows, so that a retry replaces its backup instead of adding one."""
+    total = F.sum(F.xxhash64(*FEATURE_COLUMNS).cast("decimal(38,0)"))
+    count, mark = features.agg(F.count(F.lit(1)), F.coalesce(total, F.lit(0))).first()
+    return f"{count}-{int(mark) % (1 << 64):016x}"
 
 
 def training_view(spark: SparkSession, tables_dir: str, drop_other_targets: bool = False) -> DataFrame:

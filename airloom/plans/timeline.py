@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from airloom.config import ensure_checkpoint_dir, history_chunk_seconds
 from airloom.functions.numeric import minutes_between, rnd, utc_date
 from airloom.functions.pollution import aqi_category_ordinal
-from airloom.operators.lookup import join_small
 from airloom.operators.sequence import CHUNK, with_previous, with_time_context
 from airloom.plans import common
 
@@ -117,7 +116,7 @@ def observed_future_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("city", F.date_sub(F.col("_day"), 1).alias("_day"), rnd(F.col("_mean"), 2).alias("label_aqi_next_day_mean"))
     )
     keyed = ahead.withColumn("_day", utc_date(F.col("timestamp")))
-    joined = join_small(keyed, daily, ["city", "_day"], "left")
+    joined = keyed.join(daily, ["city", "_day"], "left")
     return joined.select(
         "city",
         "timestamp",

@@ -76,9 +76,27 @@ def create_table_if_absent(spark: SparkSession, catalog_rows: DataFrame, locatio
         f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{PARTITION_COLUMN}` date) USING parquet "
         f"PARTITIONED BY (`{PARTITION_COLUMN}`) LOCATION {_quote(location)} TBLPROPERTIES ({prop_sql})"
     )
+    register_partitions(spark)
     return True
 
 
+def register_partitions(spark: SparkSession) -> None:
+    """Let the named table see all date partitions that its folder holds."""
+    spark.catalog.recoverPartitions(table_name())
+
+
+def stored_descriptions(spark: SparkSession) -> DataFrame:
+    """The same columns as ``descriptions``, from the existing table's own catalogue entry."""
+    types = {n: t.simpleString() for n, t in FEATURE_FIELDS}
+    columns = [c for c in spark.catalog.listColumns(table_name()) if c.name in types]
+    rows = [
+        (c.name, i + 1, types[c.name], c.description or "", c.name in KEY_COLUMNS, c.name == "timestamp")
+        for i, c in enumerate(columns)
+    ]
+    schema = "column_name string, position bigint, data_type string, description string, is_key boolean, is_event_time boolean"
+    return spark.createDataFrame(rows, schema)
+
+
 def column_roles(drop_other_targets: bool = False) -> list[tuple[str, str]]:
     roles = []
     for name in FEATURE_COLUMNS:
@@ -93,12 +111,16 @@ def column_roles(drop_other_targets: bool = False) -> list[tuple[str, str]]:
     return roles
 
 
-def create_training_view(features: DataFrame, drop_other_targets: bool = False) -> DataFrame:
-    """Register the training view over the feature table at once; returns the column roles."""
+def create_training_view(features: DataFrame, drop_other_targets: bool = False, replace: bool = True) -> DataFrame:
+    """Register the training view over the feature table at once; returns the column roles.
+
+    Without ``replace`` an existing view stays as it is.
+    """
     spark = features.sparkSession
     roles = column_roles(drop_other_targets)
     view = features.select(*[n for n, _ in roles])
-    view.createOrReplaceTempView(TRAINING_VIEW_NAME)
-    view.createOrReplaceTempView(f"{TRAINING_VIEW_NAME}_v{TRAINING_VIEW_VERSION}")
+    for name in (TRAINING_VIEW_NAME, f"{TRAINING_VIEW_NAME}_v{TRAINING_VIEW_VERSION}"):
+        if replace or not spark.catalog.tableExists(name):
+            view.createOrReplaceTempView(name)
     schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("role", T.StringType())])
     return spark.createDataFrame(roles, schema)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from airloom.functions.numeric import utc_date, utc_wallclock
 from airloom.schemas import FEATURE_COLUMNS
-from airloom.sinks.store import conform, table_exists
+from airloom.sinks.store import conform, dates_of, delete_folder, on_dates, table_exists
 
 HEADER = ",".join(FEATURE_COLUMNS)
 DATE_COLUMN = "file_date"
@@ -57,8 +57,7 @@ def append_daily(features: DataFrame, root: str, staging_root: str) -> None:
     spark = features.sparkSession
     new = as_text(features)
     if table_exists(spark, root):
-        touched = new.select(DATE_COLUMN).distinct()
-        old = read_daily(spark, root).join(touched, DATE_COLUMN, "left_semi")
+        old = read_daily(spark, root).where(on_dates(DATE_COLUMN, dates_of(new, DATE_COLUMN)))
         new = old.unionByName(new)
     stage = f"{staging_root.rstrip('/')}/daily-{uuid.uuid4().hex[:12]}"
     _writer(new.repartition(DATE_COLUMN)).mode("overwrite").partitionBy(DATE_COLUMN).csv(stage)
@@ -66,6 +65,7 @@ def append_daily(features: DataFrame, root: str, staging_root: str) -> None:
     _writer(staged.repartition(DATE_COLUMN)).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         DATE_COLUMN
     ).csv(root)
+    delete_folder(spark, stage)
 
 
 def daily_file_report(spark: SparkSession, root: str) -> DataFrame:

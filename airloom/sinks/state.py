@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from airloom.sinks.store import table_exists
+from airloom.sinks.store import dates_of, delete_folder, on_dates, replace_dates, table_exists
 
 
 def read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -38,18 +38,11 @@ def merge_partitions(
     spark = incoming.sparkSession
     names = [f.name for f in schema.fields]
     new = incoming.select(*names)
+    dates = dates_of(new, part_col)
     if table_exists(spark, path):
-        touched = new.select(part_col).distinct()
-        old = spark.read.schema(schema).parquet(path).join(touched, part_col, "left_semi").select(*names)
+        old = spark.read.schema(schema).parquet(path).where(on_dates(part_col, dates)).select(*names)
         new = old.unionByName(new)
-    merged = combine(new).select(*names)
     stage = f"{staging_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(part_col).parquet(stage)
-    (
-        spark.read.schema(schema)
-        .parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col)
-        .parquet(path)
-    )
+    combine(new).select(*names).write.partitionBy(part_col).parquet(stage)
+    replace_dates(spark.read.schema(schema).parquet(stage), path, part_col, dates)
+    delete_folder(spark, stage)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,44 +50,63 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling function has just made."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def dates_of(rows: DataFrame, part_col: str) -> list:
+    """The distinct dates of a batch: a short list, at most one entry a day."""
+    return [r[0] for r in rows.select(part_col).distinct().collect()]
+
+
+def on_dates(part_col: str, dates: list) -> Column:
+    """A filter that prunes a stored table to some date partitions."""
+    listed = F.col(part_col).isin([d for d in dates if d is not None])
+    return listed | F.col(part_col).isNull() if None in dates else listed
+
+
+def replace_dates(staged: DataFrame, path: str, part_col: str, dates: list) -> None:
+    """Make ``staged`` the whole content of the given date partitions; other partitions stay.
+
+    Dynamic overwrite leaves a partition alone when no row is left for it, so those
+    dates are overwritten with no rows.
+    """
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
+    for gone in set(dates) - set(dates_of(staged, part_col)) - {None}:
+        staged.drop(part_col).limit(0).write.mode("overwrite").parquet(f"{path}/{part_col}={gone}")
+
+
 def dedup_batch(batch: DataFrame) -> DataFrame:
-    """One row per key in a batch; copies of a row collapse."""
-    return conform(batch).dropDuplicates(KEY_COLUMNS)
+    """One row per key in a batch: of different rows, the one with the greatest values in column order."""
+    rest = [c for c in FEATURE_COLUMNS if c not in KEY_COLUMNS]
+    best = F.max(F.struct(*rest)).alias("_row")
+    return conform(conform(batch).groupBy(*KEY_COLUMNS).agg(best).select(*KEY_COLUMNS, "_row.*"))
 
 
-def upsert(batch: DataFrame, path: str, staging_root: str, delete_keys: DataFrame | None = None) -> DataFrame:
+def upsert(batch: DataFrame, path: str, staging_root: str, delete_keys: DataFrame | None = None) -> None:
     """Upsert ``batch`` into the table at ``path`` on (timestamp, city); the incoming row wins.
 
     Only the UTC dates present in the batch (or in ``delete_keys``, keys to remove)
     are read, merged and rewritten. Running the same upsert again leaves the table
-    unchanged. Returns the deduplicated batch.
+    unchanged.
     """
     spark = batch.sparkSession
-    incoming = _partitioned(dedup_batch(batch))
     stage = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex[:12]}"
-    incoming.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stage}/batch")
+    _partitioned(dedup_batch(batch)).write.partitionBy(PARTITION_COLUMN).parquet(f"{stage}/batch")
     staged_batch = spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/batch")
+    replaced = staged_batch.select(*KEY_COLUMNS, PARTITION_COLUMN)
+    if delete_keys is not None:
+        removed = delete_keys.select(*KEY_COLUMNS).withColumn(PARTITION_COLUMN, utc_date(F.col("timestamp")))
+        replaced = replaced.unionByName(removed)
+    dates, merged = dates_of(replaced, PARTITION_COLUMN), staged_batch
     if table_exists(spark, path):
-        replaced = staged_batch.select(*KEY_COLUMNS, PARTITION_COLUMN)
-        if delete_keys is not None:
-            removed = delete_keys.select(*KEY_COLUMNS).withColumn(PARTITION_COLUMN, utc_date(F.col("timestamp")))
-            replaced = replaced.unionByName(removed)
-        touched = replaced.select(PARTITION_COLUMN).distinct()
-        stored = spark.read.schema(STORED_SCHEMA).parquet(path).join(touched, PARTITION_COLUMN, "left_semi")
-        kept = stored.join(replaced.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-        merged = kept.unionByName(staged_batch)
-    else:
-        merged = staged_batch
-    merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{stage}/merged")
-    (
-        spark.read.schema(STORED_SCHEMA)
-        .parquet(f"{stage}/merged")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
-    return staged_batch.select(*FEATURE_COLUMNS)
+        stored = spark.read.schema(STORED_SCHEMA).parquet(path).where(on_dates(PARTITION_COLUMN, dates))
+        merged = stored.join(replaced.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").unionByName(staged_batch)
+    merged.write.partitionBy(PARTITION_COLUMN).parquet(f"{stage}/merged")
+    replace_dates(spark.read.schema(STORED_SCHEMA).parquet(f"{stage}/merged"), path, PARTITION_COLUMN, dates)
+    delete_folder(spark, stage)
 
 
 def append_new(batch: DataFrame, path: str) -> DataFrame:
@@ -98,7 +117,9 @@ def append_new(batch: DataFrame, path: str) -> DataFrame:
     spark = batch.sparkSession
     fresh = dedup_batch(batch)
     if table_exists(spark, path):
-        stored_keys = spark.read.schema(STORED_SCHEMA).parquet(path).select(*KEY_COLUMNS)
+        dates = dates_of(fresh.select(utc_date(F.col("timestamp")).alias(PARTITION_COLUMN)), PARTITION_COLUMN)
+        stored = spark.read.schema(STORED_SCHEMA).parquet(path).where(on_dates(PARTITION_COLUMN, dates))
+        stored_keys = stored.select(*KEY_COLUMNS)
         fresh = fresh.join(stored_keys, KEY_COLUMNS, "left_anti")
     out = _partitioned(fresh)
     out.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)

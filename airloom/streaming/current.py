@@ -19,6 +19,7 @@ from airloom.functions.pollution import aqi_category_ordinal
 from airloom.operators.assemble import snapshot_summary, snapshots_from_verdicts
 from airloom.operators.landing import with_verdicts
 from airloom.sinks.state import read_state
+from airloom.sinks.store import dates_of, delete_folder, on_dates
 from airloom.streaming.landing import DATE, DELIVERY_SCHEMA, landed_stream, merge_deliveries, run_available
 
 CURRENT_SCHEMA = T.StructType(
@@ -53,7 +54,8 @@ def update_current(batch: DataFrame, locations: DataFrame, workspace: str) -> No
     deliveries_path, current_path = f"{workspace}/deliveries", f"{workspace}/current"
     touched = merge_deliveries(batch, deliveries_path, f"{workspace}/staging")
     state = read_state(spark, deliveries_path, DELIVERY_SCHEMA)
-    fresh = current_rows(state.join(touched, ["city", "fetched_at_utc", DATE], "left_semi"), locations)
+    recent = state.where(on_dates(DATE, dates_of(touched, DATE)))
+    fresh = current_rows(recent.join(touched, ["city", "fetched_at_utc", DATE], "left_semi"), locations)
     current = read_state(spark, current_path, CURRENT_SCHEMA)
     touched_keys = touched.select("city", F.col("fetched_at_utc").alias("timestamp"))
     lost = (
@@ -67,6 +69,7 @@ def update_current(batch: DataFrame, locations: DataFrame, workspace: str) -> No
     stage = f"{workspace}/staging/current-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(stage)
     spark.read.schema(CURRENT_SCHEMA).parquet(stage).write.mode("overwrite").parquet(current_path)
+    delete_folder(spark, stage)
 
 
 def run_current(

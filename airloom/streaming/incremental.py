@@ -21,22 +21,23 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airloom.config import ensure_checkpoint_dir
-from airloom.functions.history import HISTORY_LENGTH, history_features
+from airloom.functions.history import history_features
 from airloom.functions.numeric import utc_date
 from airloom.operators.assemble import snapshots_from_verdicts
 from airloom.operators.features import readings as as_readings
 from airloom.operators.features import scalar_columns
 from airloom.operators.landing import with_verdicts
-from airloom.operators.sequence import with_previous
 from airloom.schemas import FEATURE_COLUMNS, FEATURE_TYPES
 from airloom.sinks import csvfiles, store
 from airloom.sinks.snapshots import SNAPSHOT_SCHEMA
 from airloom.sinks.state import read_state
+from airloom.sinks.store import dates_of, delete_folder, on_dates, replace_dates
+from airloom.streaming.history import history_around
 from airloom.streaming.landing import DATE, DELIVERY_SCHEMA, landed_stream, merge_deliveries, run_available
 
 READINGS_SCHEMA = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField(DATE, T.DateType())])
@@ -54,47 +55,31 @@ def _audit(spark: SparkSession, path: str, stage: str, status: str, detail: str)
 
 def update_readings(spark: SparkSession, touched: DataFrame, locations: DataFrame, workspace: str) -> DataFrame:
     """Rebuild touched polls in the readings state; returns the poll keys that no longer have a snapshot."""
-    deliveries = read_state(spark, f"{workspace}/deliveries", DELIVERY_SCHEMA)
+    dates = dates_of(touched, DATE)
+    deliveries = read_state(spark, f"{workspace}/deliveries", DELIVERY_SCHEMA).where(on_dates(DATE, dates))
     mine = deliveries.join(touched, ["city", "fetched_at_utc", DATE], "left_semi").drop(DATE)
     fresh = snapshots_from_verdicts(with_verdicts(mine), locations)
     fresh = fresh.withColumn(DATE, utc_date(F.col("fetched_at_utc"))).select(*[f.name for f in READINGS_SCHEMA.fields])
     path = f"{workspace}/readings"
-    old = read_state(spark, path, READINGS_SCHEMA).join(touched.select(DATE).distinct(), DATE, "left_semi")
+    old = read_state(spark, path, READINGS_SCHEMA).where(on_dates(DATE, dates))
     kept = old.join(touched, ["city", "fetched_at_utc", DATE], "left_anti")
     stage = f"{workspace}/staging/readings-{uuid.uuid4().hex[:12]}"
     kept.unionByName(fresh).write.mode("overwrite").partitionBy(DATE).parquet(stage)
     staged = spark.read.schema(READINGS_SCHEMA).parquet(stage)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE).parquet(path)
-    return touched.join(staged.select("city", "fetched_at_utc"), ["city", "fetched_at_utc"], "left_anti").select(
+    replace_dates(staged, path, DATE, dates)
+    left = staged.select("city", "fetched_at_utc")
+    gone = touched.join(left, ["city", "fetched_at_utc"], "left_anti").select(
         F.col("fetched_at_utc").alias("timestamp"), "city"
-    )
+    ).checkpoint()
+    delete_folder(spark, stage)
+    return gone
 
 
 def affected_rows(spark: SparkSession, touched: DataFrame, workspace: str, chunk_seconds: int) -> DataFrame:
     """Feature rows of every reading whose columns the touched polls can change."""
     readings = read_state(spark, f"{workspace}/readings", READINGS_SCHEMA)
-    bounds = touched.groupBy("city").agg(
-        F.min("fetched_at_utc").alias("_t0"), F.max("fetched_at_utc").alias("_t1")
-    )
-    narrow = readings.select("city", "fetched_at_utc", F.col("aqicn.aqi").alias("_aqi")).join(bounds, "city", "inner")
-    before = narrow.filter(F.col("fetched_at_utc") < F.col("_t0"))
-    rank_back = Window.partitionBy("city").orderBy(F.col("fetched_at_utc").desc())
-    context = before.withColumn("_r", F.row_number().over(rank_back)).filter(F.col("_r") <= HISTORY_LENGTH)
-    after = narrow.filter(F.col("fetched_at_utc") > F.col("_t1"))
-    rank_fwd = Window.partitionBy("city").orderBy(F.col("fetched_at_utc"))
-    following = after.withColumn("_r", F.row_number().over(rank_fwd)).filter(F.col("_r") <= HISTORY_LENGTH)
-    inside = narrow.filter(F.col("fetched_at_utc").between(F.col("_t0"), F.col("_t1")))
-    cols = ["city", "fetched_at_utc", "_aqi"]
-    region = inside.select(*cols).unionByName(following.select(*cols))
-    series = context.select(*cols).unionByName(region).withColumnRenamed("fetched_at_utc", "timestamp")
-    prev = with_previous(series, "city", "timestamp", HISTORY_LENGTH, ["_aqi"], "_prev", chunk_seconds)
-    hist = prev.select(
-        "city",
-        "timestamp",
-        F.transform(F.filter("_prev", lambda e: e["_aqi"].isNotNull()), lambda e: e["_aqi"]).alias("aqi_history"),
-    )
-    keys = region.select("city", F.col("fetched_at_utc").alias("timestamp"))
-    hist = hist.join(keys, ["city", "timestamp"], "left_semi")
+    series = readings.select("city", F.col("fetched_at_utc").alias("timestamp"), F.col("aqicn.aqi").alias("aqi"))
+    hist = history_around(series, touched.withColumnRenamed("fetched_at_utc", "timestamp"), chunk_seconds).drop("aqi")
     first_day = touched.agg(F.min(DATE)).first()[0]
     full = as_readings(readings.filter(F.col(DATE) >= F.lit(first_day)).drop(DATE))
     joined = full.join(hist, ["city", "timestamp"], "inner")
@@ -118,7 +103,7 @@ def refresh_batch(
         touched = touched.checkpoint()
         _audit(spark, audit, "land", "success", f"batch {batch_id}")
         stage_name = "compute"
-        gone = update_readings(spark, touched, locations, workspace).checkpoint()
+        gone = update_readings(spark, touched, locations, workspace)
         rows = affected_rows(spark, touched, workspace, chunk_seconds).checkpoint()
         _audit(spark, audit, "compute", "success", f"batch {batch_id}")
         stage_name = "backup"
@@ -128,7 +113,7 @@ def refresh_batch(
         store.upsert(rows, table, f"{workspace}/staging", delete_keys=gone)
         _audit(spark, audit, "store", "success", f"batch {batch_id}")
     except Exception as exc:
-        _audit(spark, audit, stage_name, "error", f"batch {batch_id}: {exc}"[:2000])
+        _audit(spark, audit, stage_name, "error", f"batch {batch_id}: {exc}")
         raise StageFailed(f"stage {stage_name} failed in batch {batch_id}") from exc
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from airloom.functions.numeric import utc_date
 from airloom.operators.landing import with_verdicts
-from airloom.sinks.store import table_exists
+from airloom.sinks.store import dates_of, on_dates, table_exists
 from airloom.streaming.landing import DATE, landed_stream, run_available
 
 QUARANTINE_COLUMNS = ["city", "fetched_at_utc", "provider", "ingested_at", "reason", "body"]
@@ -45,7 +45,7 @@ def quarantine_batch(batch: DataFrame, quarantine_path: str) -> None:
     bad = rejected_deliveries(batch)
     if table_exists(spark, quarantine_path):
         stored = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-        stored = stored.join(bad.select(DATE).distinct(), DATE, "left_semi")
+        stored = stored.where(on_dates(DATE, dates_of(bad, DATE)))
         bad = bad.join(stored.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
     bad.write.mode("append").partitionBy(DATE).parquet(quarantine_path)
 
