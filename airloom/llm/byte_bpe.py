@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from airloom.llm.frames import slices
 
 #: Pieces remembered by one Python worker before it starts afresh; about 200 bytes each.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 250_000
 MAX_PIECE_CHARS = 64
 PIECES_PER_CALL = 2_000
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes that a Python helper handles at a time, so that memory follows the longest text, not the batch.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
@@ -24,6 +24,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
         held += size
     if start < len(sizes):
         yield texts.slice(start).to_pylist()
+    pa.default_memory_pool().release_unused()  # workers live on, and would keep what earlier batches needed
 
 
 def with_struct(docs: DataFrame, made: Column, fields: list[str], prefix: str = "__made") -> DataFrame:

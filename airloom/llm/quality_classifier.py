@@ -30,7 +30,7 @@ EPOCHS = 6
 STEP = 0.2
 #: Labelled documents of each class that the model learns from, those with the smallest hashes of their ids.
 MAX_DOCS_PER_CLASS = 2_000
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 150_000
 MAX_WORD_BYTES = 64
 
 

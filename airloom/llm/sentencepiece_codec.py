@@ -31,7 +31,7 @@ from airloom.llm.frames import slices, with_struct
 
 BLANK = "▁"
 NEVER = float("-inf")
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 250_000
 MAX_WORD_CHARS = 64
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _LETTER_END = re.compile(r"[^\W\d_][\W\d_]")
