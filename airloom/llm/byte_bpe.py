@@ -3,7 +3,9 @@
 The tokenizer's own split rule never lets a token reach over a blank that is
 followed by a visible character. A text is therefore cut at its blanks, each
 distinct piece is encoded once by the ``tokenizers`` library, and the ids of the
-pieces are joined. Results equal encoding the text in one call.
+pieces are joined. Most pieces are a word with a few marks behind it; the word goes
+straight to the library's BPE model, as the split rule keeps it whole, and the ids of
+the marks are remembered too. Results equal encoding the text in one call.
 """
 
 from __future__ import annotations
@@ -27,6 +29,14 @@ PIECES_PER_CALL = 2_000
 
 _CUT = re.compile(r" (?=\S)")
 _MARK = "\x00"
+_LATIN = "A-Za-zÀ-ÖØ-öø-ƿ"
+#: A word and then nothing or an ASCII character that is no letter, where the split rule ends the word.
+_WORD_AND_REST = re.compile(f"([{_LATIN}]+)((?:[\x01-@\\[-`{{-\x7f].*)?)", re.DOTALL)
+#: Between a single line break and a word, which the split rule parts.
+_LINE_START = re.compile(f"(?<=\\S\n)(?=[{_LATIN}])")
+#: Byte-level models spell these bytes with the characters from 256 on, and others with the character of their number.
+_RESPELLED = [*range(33), *range(127, 161), 173]
+_SPELLED = "".join(chr(256 + _RESPELLED.index(b) if b in _RESPELLED else b) for b in range(256))
 
 
 class ByteBpeEncoder:
@@ -35,17 +45,48 @@ class ByteBpeEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         (self._mark_id,) = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._known: dict[str, bytes | None] = {"": None}
+        self._rests: dict[str, bytes] = {"": b""}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
+        self._raw = [i.to_bytes(4, "little") for i in range(self.vocabulary_size)]
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _word_ids(self, word: str, blank: str = _SPELLED[32]) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_SPELLED)
+        raw = self._raw
+        return b"".join([raw[t.id] for t in self._model.tokenize(blank + word)])
+
+    def _by_words(self, piece: str) -> bytes | None:
+        """Ids of a piece after a blank if it consists of words with marks behind them, else None."""
+        if piece.isascii() and piece.isalpha():
+            return self._word_ids(piece)
+        if "\n" in piece:
+            first, *others = _LINE_START.split(piece)
+            if others:
+                parts = [self._by_part(first), *[self._by_part(part, "") for part in others]]
+                return None if None in parts else b"".join(parts)
+        return self._by_part(piece)
+
+    def _by_part(self, part: str, blank: str = _SPELLED[32]) -> bytes | None:
+        match = _WORD_AND_REST.fullmatch(part)
+        if not match:
+            return None
+        word, rest = match.groups()
+        if rest not in self._rests:
+            if len(rest) > MAX_PIECE_CHARS:
+                return None
+            (self._rests[rest],) = self._encode_each([rest])
+        return self._word_ids(word, blank) + self._rests[rest]
+
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces; many share one call, parted by a mark that no token reaches over.
+        """Encode new pieces. Of those that are not plain words, many share one call, parted by a mark that no token reaches over.
 
         A piece that starts with white space belongs to the piece before it and gets no ids of its own.
         """
@@ -56,6 +97,8 @@ class ByteBpeEncoder:
                 known[piece] = None
             elif piece[-1].isspace() or _MARK in piece:
                 single.append(piece)
+            elif ids := self._by_words(piece):
+                known[piece] = ids
             else:
                 plain.append(piece)
         known.update(zip(single, self._encode_each([" " + p for p in single]), strict=True))
@@ -70,10 +113,15 @@ class ByteBpeEncoder:
                 start = end + 1
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = {i for i, text in enumerate(texts) if any(t in text for t in self._special)}
+        if whole:
+            rest = iter(self.encode([text for i, text in enumerate(texts) if i not in whole]))
+            return [self._encode_each([text])[0] if i in whole else next(rest) for i, text in enumerate(texts)]
         split = [text.split(" ") for text in texts]
         heads = self._encode_each([pieces[0] for pieces in split])
         if len(self._known) > MAX_REMEMBERED:
             self._known = {"": None}
+            self._rests = {"": b""}
         known = self._known
         new = {p for pieces in split for p in pieces[1:] if p not in known}
         long = {p for p in new if len(p) > MAX_PIECE_CHARS}

@@ -17,10 +17,11 @@ from airloom.llm.vector_search import nearest
 def test_byte_bpe_equals_the_library(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     plain, own = Tokenizer.from_file(path), ByteBpeEncoder(path)
-    plain.encode_special_tokens = True
     rng = random.Random(1)
     texts = ["", " ", "  a", "a \n b", "\n\n x  ", "don't 's", "a\x00b \x00", "a　b 　c", "<|endoftext|> x", "a\x1c b \x85y"]
     texts += ["".join(rng.choices("ab 's\n\t.é1", k=60)) for _ in range(500)]
+    parts = ["word", "Zé", "ª", "Ж", "́", "'s", "'", "1", "\n", "\n\n", " ", "\t", "\xa0", "\x00", ".", "&&", "<|endoftext|>", "×", "\xad"]
+    texts += ["".join(rng.choices(parts, k=12)) for _ in range(2_000)]
     expected = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(b, "<u4").tolist() for b in own.encode(texts)] == expected
 
@@ -45,7 +46,6 @@ def test_token_files_hold_every_document_in_order(spark, tokenizer_dir, odd_docs
     assert [r.doc_id for r in found] == sorted((r.doc_id for r in odd_docs.collect()), key=lambda i: -1 if i is None else i)
     assert [r.start for r in found] == np.cumsum([0] + [r.n_tokens for r in found])[:-1].tolist()
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     expected = sorted(plain.encode(r.text or "", add_special_tokens=False).ids + [2] for r in odd_docs.collect())
     assert sorted(np.frombuffer(r.ids, "<u4").tolist() for r in found) == expected
     empty = new_workspace(spark, "test_files")
