@@ -94,3 +94,24 @@ def with_time_context(
         .withColumn("_own", F.col(CHUNK) == F.col("_own_chunk"))
         .drop("_own_chunk")
     )
+
+
+def with_earlier_values(df: DataFrame, key: str, ts: str, values: dict[str, str], chunk_seconds: int) -> DataFrame:
+    """Adds, for each ``new name: column`` of ``values``, the latest non-null value among the key's earlier rows.
+
+    However long ago that value was, null before the first. Rows are windowed within
+    (key, chunk); what earlier chunks hand on is one row per chunk. ``df`` is read
+    twice, and ``ts`` must be unique within a key.
+    """
+    base = df.withColumn(CHUNK, _chunk_of(F.unix_micros(F.col(ts)), chunk_seconds))
+    latest = {out: F.max(F.when(F.col(c).isNotNull(), F.struct(F.col(ts), F.col(c).alias("value")))) for out, c in values.items()}
+    chunks = base.groupBy(key, CHUNK).agg(*[value.alias(f"_carry_{out}") for out, value in latest.items()])
+    before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(
+        key, CHUNK, *[F.last(f"_carry_{out}", ignorenulls=True).over(before)["value"].alias(f"_carry_{out}") for out in values]
+    )
+    within = Window.partitionBy(key, CHUNK).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    seen = base.select("*", *[F.last(c, ignorenulls=True).over(within).alias(f"_seen_{out}") for out, c in values.items()])
+    return seen.join(carry, [key, CHUNK], "left").select(
+        *[F.col(f"`{c}`") for c in df.columns], *[F.coalesce(f"_seen_{out}", f"_carry_{out}").alias(out) for out in values]
+    )

@@ -4,39 +4,50 @@ A random forest from Spark ML learns each label from a reading's non-target
 features. Before it is trusted, it is trained on the older part of the training
 period and compared on the newer part with always predicting the most frequent
 training label; the better of the two scores the held-out readings.
+
+The next day's mean index is forecast by a stored regression forest, which can be
+loaded and applied to new readings without training again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airloom.config import ensure_checkpoint_dir
+from airloom.config import ensure_checkpoint_dir, new_workspace
+from airloom.functions.numeric import utc_date
 from airloom.plans.features import feature_frame
 from airloom.schemas import NUMERIC_FEATURES, TARGET_COLUMNS
 
 SPLIT_AT = dt.datetime(2024, 12, 15, tzinfo=dt.timezone.utc)
+#: Readings before this time have a complete label before the first forecast is made.
+LABELS_KNOWN_BEFORE = SPLIT_AT - dt.timedelta(days=1)
 VALIDATION_SHARE = 0.2
 MISSING = -999.0
 FEATURE_INPUTS = [c for c in NUMERIC_FEATURES if c not in TARGET_COLUMNS]
 
 
-def _pipeline(label_offset: int) -> Pipeline:
+def _encoders(numeric: list[str]) -> list[StringIndexer | VectorAssembler]:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in ["dominant_poll", "aqi_cat_label"]
     ]
     assembler = VectorAssembler(
-        inputCols=FEATURE_INPUTS + ["dominant_poll_idx", "aqi_cat_label_idx"], outputCol="_x", handleInvalid="keep"
+        inputCols=numeric + ["dominant_poll_idx", "aqi_cat_label_idx"], outputCol="_x", handleInvalid="keep"
     )
+    return [*indexers, assembler]
+
+
+def _pipeline(label_offset: int) -> Pipeline:
     forest = RandomForestClassifier(
         labelCol="_y", featuresCol="_x", predictionCol="_pred", numTrees=60, maxDepth=8, seed=17
     )
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[*_encoders(FEATURE_INPUTS), forest])
 
 
 def _prepared(rows: DataFrame, label: str, label_offset: int) -> DataFrame:
@@ -92,3 +103,40 @@ def trend_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day1_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict the first forecast entry's index category (0-5)."""
     return train_and_score(feature_frame(spark, tables_dir), "target_aqi_cat_day1")
+
+
+def with_next_day_mean(features: DataFrame) -> DataFrame:
+    """Adds ``label``: the mean index of the city's readings on the UTC date after the row's, null when none."""
+    day = utc_date(F.col("timestamp"))
+    means = features.groupBy("city", F.date_sub(day, 1).alias("_day")).agg(F.avg("aqi").alias("label"))
+    return features.withColumn("_day", day).join(means, ["city", "_day"], "left").drop("_day")
+
+
+def store_next_day_model(labelled: DataFrame, path: str) -> bool:
+    """Train on all rows with a label and store the model at ``path``; False, and nothing stored, without such rows."""
+    train = labelled.where(F.col("label").isNotNull()).fillna(MISSING, subset=NUMERIC_FEATURES)
+    if train.isEmpty():
+        return False
+    forest = RandomForestRegressor(
+        labelCol="label", featuresCol="_x", predictionCol="predicted", numTrees=60, maxDepth=6, minInstancesPerNode=5, seed=17
+    )
+    Pipeline(stages=[*_encoders(NUMERIC_FEATURES), forest]).fit(train).write().save(path)
+    return True
+
+
+def forecast_next_day(features: DataFrame, path: str) -> DataFrame:
+    """``features`` with ``predicted`` from the stored model."""
+    return PipelineModel.load(path).transform(features.fillna(MISSING, subset=NUMERIC_FEATURES))
+
+
+def next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's forecast of its city's mean index on the next day."""
+    ensure_checkpoint_dir(spark)
+    rows = with_next_day_mean(feature_frame(spark, tables_dir)).checkpoint()
+    path = f"{new_workspace(spark, 'next_day_forecast')}/model"
+    new = rows.where(F.col("timestamp") >= F.lit(SPLIT_AT))
+    if store_next_day_model(rows.where(F.col("timestamp") < F.lit(LABELS_KNOWN_BEFORE)), path):
+        new = forecast_next_day(new, path)
+    else:
+        new = new.withColumn("predicted", F.lit(None).cast("double"))
+    return new.select("city", "timestamp", "label", "predicted")

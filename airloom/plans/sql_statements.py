@@ -13,7 +13,3 @@ _HERE = Path(__file__).parent
 
 def load(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
-
-
-def load_all() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

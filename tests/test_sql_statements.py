@@ -5,10 +5,10 @@ import math
 import duckdb
 import pytest
 
-from airloom.plans import ingest, legacy
+from airloom.plans import ingest, legacy, stations
 from airloom.plans.sql_statements import load
 
-TABLES = ["landed_payloads", "run_history"]
+TABLES = ["landed_payloads", "locations", "run_history"]
 
 
 def _duck(tables_dir: str, name: str):
@@ -32,7 +32,7 @@ def _norm(v):
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "name, job", [("late_arrivals", ingest.late_arrivals), ("run_stage_outcomes", legacy.run_stage_outcomes),
-                  ("landing_dedup", ingest.landing_dedup)],
+                  ("landing_dedup", ingest.landing_dedup), ("poll_coverage", stations.poll_coverage)],
 )
 def test_job_matches_statement(spark, data_root, sf, name, job):
     tables_dir = f"{data_root}/{sf}"
