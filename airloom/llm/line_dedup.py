@@ -146,11 +146,12 @@ def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "
         distinct.select("line_key", "first", (F.col("first") < F.col("last")).alias("repeated"))
         .join(near, "line_key", "left")
         .where("repeated or near")
-        .select("line_key", "first", F.coalesce("near", F.lit(False)).alias("near"))
+        .select("line_key.*", "first", F.coalesce("near", F.lit(False)).alias("near"))
     )
+    # Joined on the key's two parts, which shuffles both sides anew: Spark can then split the rows of a very common line.
     gone = (
-        lines.select("line_key", "place")
-        .join(marked, "line_key")
+        lines.select("line_key.*", "place")
+        .join(marked, ["a", "b"])
         .where(F.col("near") | (F.col("place") > F.col("first")))
         .groupBy("place.id", "place.text_key")
         .agg(F.collect_set("place.line_no").alias("gone"))
