@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from airloom.config import ensure_checkpoint_dir
 
 #: Text bytes that a Python helper handles at a time, so that memory follows the longest text, not the batch.
 SLICE_BYTES = 2_000_000
@@ -36,6 +39,22 @@ def with_struct(docs: DataFrame, made: Column, fields: list[str], prefix: str =
     )
 
 
+def smallest_by_hash(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each ``group``, those with the smallest hashes of ``id``, which is unique in a group.
+
+    Counts of hash ranges show which ranges a group needs, and only their rows are
+    ranked: no task sees a whole group.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ranged = rows.withColumn("hash_range", F.shiftright(F.xxhash64("id"), 48)).checkpoint()
+    counts = ranged.groupBy(group, "hash_range").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(group).orderBy("hash_range").rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).where(F.col("before") < most)
+    order = Window.partitionBy(group).orderBy(F.xxhash64("id"), "id")
+    ranked = ranged.join(needed.select(group, "hash_range"), [group, "hash_range"]).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= most).select(*rows.columns)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, by checksum of the id, that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from airloom.llm.frames import slices, with_struct
+from airloom.llm.frames import slices, smallest_by_hash, with_struct
 
 BUCKETS = 1 << 15
 UNKNOWN = "und"
@@ -104,8 +103,7 @@ def learn_profiles(
     rows = labelled.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text")
     ).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
+    picked = smallest_by_hash(rows.select("id", "lang").distinct(), "lang", max_docs)
     schema = T.StructType([T.StructField("lang", T.StringType()), T.StructField("counts", T.BinaryType())])
 
     def counted(batches):
@@ -123,7 +121,7 @@ def learn_profiles(
         total = sum(np.frombuffer(c) for c in batch["counts"].to_pylist())
         return pa.table({"lang": [key[0].as_py()], "counts": [total.tobytes()]}, schema=batch.schema)
 
-    sample = rows.join(F.broadcast(picked.select("id", "lang").distinct()), ["id", "lang"])
+    sample = rows.join(F.broadcast(picked), ["id", "lang"])
     parts = sample.select("lang", "text").mapInArrow(counted, schema)
     sums = parts.groupBy("lang").applyInArrow(summed, schema).orderBy("lang").collect()
     if not sums:

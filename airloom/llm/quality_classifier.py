@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from airloom.llm.frames import slices, with_struct
+from airloom.llm.frames import slices, smallest_by_hash, with_struct
 
 BUCKETS = 1 << 16
 DIMENSIONS = 8
@@ -112,19 +111,15 @@ def learn_quality(
 ) -> SubwordModel:
     """A model of ``label_col``, learned from at most ``max_docs`` labelled documents of each class.
 
-    Null labels and ids are left out, and so are ids with two different labels. A model
-    without any labelled document scores every text 0.5.
+    Null labels and ids are left out, and so are ids with two different labels. Of
+    documents that share an id, one counts. A model without any labelled document
+    scores every text 0.5.
     """
     marked = labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
     marked = marked.groupBy("id").agg(F.min("label").alias("label"), F.max("label").alias("_most"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    picked = (
-        marked.where(F.col("label") == F.col("_most"))
-        .join(documents.select(F.col(f"`{id_col}`").alias("id")), "id", "left_semi")
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= max_docs)
-        .select("id", "label")
-    )
+    known = marked.where(F.col("label") == F.col("_most")).select("id", "label")
+    known = known.join(documents.select(F.col(f"`{id_col}`").alias("id")), "id", "left_semi")
+    picked = smallest_by_hash(known, "label", max_docs)
     texts = documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     schema = T.StructType(
         [
@@ -150,7 +145,8 @@ def learn_quality(
 
     # Bounded: at most max_docs ids of each class.
     sample = texts.join(F.broadcast(picked), "id").select("id", "label", "text").mapInArrow(featured, schema)
-    rows = sorted(sample.collect(), key=lambda r: (r["id"], r["buckets"]))
+    once = sample.groupBy("id", "label").agg(F.min(F.struct("buckets", "shares")).alias("made"))
+    rows = sorted(once.select("id", "label", "made.*").collect(), key=lambda r: r["id"])
     return train(
         [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32), r["label"]) for r in rows]
     )

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 
 from airloom.llm import language_mixture, quality_classifier, quality_rules
+from airloom.llm.frames import smallest_by_hash
 from airloom.llm.url_filter import UrlRule, filter_urls, train_url_model
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +54,25 @@ def test_language_mixture_finds_both_languages(spark, no_docs):
     assert language_mixture.identify_languages(no_docs, profiles).count() == 0
 
 
+def test_smallest_by_hash_equals_ranking_whole_groups(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 100 = 0, 'rare', 'common') label", "id % 7 other")
+    hashes = rows.selectExpr("label", "id", "xxhash64(id) h").collect()
+    for most in (1, 200):
+        expected = {label: sorted((r.h, r.id) for r in hashes if r.label == label)[:most] for label in ("rare", "common")}
+        found = smallest_by_hash(rows, "label", most)
+        assert found.columns == rows.columns
+        assert sorted((r.label, r.id) for r in found.collect()) == sorted((k, i) for k, v in expected.items() for _, i in v)
+
+
+def test_classifier_counts_an_id_once(spark):
+    # Made-up texts; one document is repeated many times under its id.
+    docs = [(1, "fine plain words"), (2, "junk %%% marks")]
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, quality int")
+    once, often = (spark.createDataFrame(rows, "doc_id bigint, text string") for rows in (docs, docs + docs[:1] * 50))
+    one, other = (quality_classifier.learn_quality(d, labels) for d in (once, often))
+    assert np.array_equal(one.bucket_logits, other.bucket_logits) and np.array_equal(one.bias, other.bias)
+
+
 def test_classifier_separates_held_out_texts(spark, odd_docs):
     # Made-up texts: plain words are good, words with junk marks are bad.
     words = ["tree", "river", "stone", "cloud", "garden", "window", "letter", "summer"]
