@@ -2,8 +2,9 @@
 
 Scalar features are Column expressions over a snapshot's two records; history
 features come from one array per reading built by a skew-safe window
-(:func:`airloom.operators.sequence.with_previous`). Readings are checkpointed
-once before the window, so each payload is parsed a single time.
+(:func:`airloom.operators.sequence.with_previous`). The scalar columns are
+checkpointed before the window, so each payload is parsed a single time and its
+hourly and forecast arrays are not shuffled.
 """
 
 from __future__ import annotations
@@ -88,13 +89,14 @@ def scalar_columns() -> dict[str, Column]:
     return cols
 
 
-def with_aqi_history(readings_df: DataFrame, chunk_seconds: int) -> DataFrame:
+def with_aqi_history(readings_df: DataFrame, chunk_seconds: int, aqi_col: str = "aqicn.aqi") -> DataFrame:
     """Adds ``aqi_history``: non-null aqi of the city's previous 48 readings, oldest first.
 
     The 48 rows are taken first and the nulls dropped after, so a run of null
-    readings shortens the history instead of reaching further back.
+    readings shortens the history instead of reaching further back. ``aqi_col``
+    is where a row keeps its index.
     """
-    with_aqi = readings_df.withColumn("_aqi", F.col("aqicn.aqi"))
+    with_aqi = readings_df.withColumn("_aqi", F.col(aqi_col))
     prev = with_previous(with_aqi, "city", "timestamp", HISTORY_LENGTH, ["_aqi"], "_prev", chunk_seconds)
     values = F.transform(F.filter(F.col("_prev"), lambda e: e["_aqi"].isNotNull()), lambda e: e["_aqi"])
     return prev.withColumn("aqi_history", values).drop("_prev", "_aqi")
@@ -103,19 +105,17 @@ def with_aqi_history(readings_df: DataFrame, chunk_seconds: int) -> DataFrame:
 def feature_rows(readings_df: DataFrame, chunk_seconds: int, materialize: bool = True) -> DataFrame:
     """The 68-column feature table, typed as declared, from snapshot readings.
 
-    The history window reads the readings twice (chunk tails and the rows
-    themselves), so by default the readings are first checkpointed to the shared
-    checkpoint folder: payloads are parsed once and the lineage is cut.
+    The history window reads its rows twice (chunk tails and the rows themselves),
+    so by default the scalar columns are first checkpointed to the shared checkpoint
+    folder: payloads are parsed once and the lineage is cut.
     """
+    keys = {n: F.col(n) for n in KEY_COLUMNS}
+    rows = readings_df.select(*[c.cast(FEATURE_TYPES[n]).alias(n) for n, c in {**keys, **scalar_columns()}.items()])
     if materialize:
-        ensure_checkpoint_dir(readings_df.sparkSession)
-        readings_df = readings_df.checkpoint()
-    hist = with_aqi_history(readings_df, chunk_seconds)
-    cols = scalar_columns()
-    cols.update(history_features(F.col("aqi_history")))
-    cols["timestamp"] = F.col("timestamp")
-    cols["city"] = F.col("city")
-    return hist.select(*[cols[n].cast(FEATURE_TYPES[n]).alias(n) for n in FEATURE_COLUMNS])
+        ensure_checkpoint_dir(rows.sparkSession)
+        rows = rows.checkpoint()
+    history = {n: c.cast(FEATURE_TYPES[n]) for n, c in history_features(F.col("aqi_history")).items()}
+    return with_aqi_history(rows, chunk_seconds, "aqi").withColumns(history).select(*FEATURE_COLUMNS)
 
 
 def with_partition_date(features: DataFrame) -> DataFrame:
