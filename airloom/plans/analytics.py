@@ -6,7 +6,7 @@ partial row per map task and group, not one row per reading.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.functions.numeric import rnd, utc_date
@@ -63,21 +63,29 @@ def daily_aqi_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day PM2.5 forecasts against the PM2.5 observed that day, per city and day."""
     d = _daily(spark, tables_dir)
-    forecasts = (
-        d.select("city", "fetch_date", F.explode("forecast_pm25").alias("_f"))
-        .filter(F.col("_f.avg").isNotNull() & (F.col("_f.day") == F.date_add(F.col("fetch_date"), 1)))
-        .groupBy("city", F.col("_f.day").alias("target_date"))
-        .agg(F.count(F.lit(1)).alias("forecast_count"), F.avg("_f.avg").alias("_fmean"))
-    )
-    observed = (
-        d.filter(F.col("pm25_iaqi").isNotNull())
-        .groupBy("city", F.col("fetch_date").alias("target_date"))
-        .agg(F.count(F.lit(1)).alias("observed_count"), F.avg("pm25_iaqi").alias("_omean"))
+    next_day = F.date_add("fetch_date", 1)
+    usable = F.filter("forecast_pm25", lambda f: f["avg"].isNotNull() & (f["day"] == next_day))
+    none = F.lit(None).cast("double")
+
+    def value(day: Column, forecast: Column, observed: Column) -> Column:
+        return F.struct(day.alias("target_date"), forecast.alias("forecast"), observed.alias("observed"))
+
+    forecasts = F.coalesce(F.transform(usable, lambda f: value(next_day, f["avg"], none)), F.array())
+    values = F.concat(forecasts, F.array(value(F.col("fetch_date"), none, F.col("pm25_iaqi"))))
+    days = (
+        d.select("city", F.inline(values))
+        .groupBy("city", "target_date")
+        .agg(
+            F.count("forecast").alias("forecast_count"),
+            F.avg("forecast").alias("_fmean"),
+            F.count("observed").alias("observed_count"),
+            F.avg("observed").alias("_omean"),
+        )
+        .where("forecast_count > 0 and observed_count > 0")
     )
-    joined = forecasts.join(observed, ["city", "target_date"], "inner")
     fmean = rnd(F.col("_fmean"), 2)
     omean = rnd(F.col("_omean"), 2)
-    return joined.select(
+    return days.select(
         "city",
         "target_date",
         "forecast_count",
