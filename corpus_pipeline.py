@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from airloom.config import new_workspace
 from airloom.llm import line_dedup, quality_classifier, quality_rules, simhash_dedup
-from airloom.llm.queries import pack_documents
+from airloom.llm.queries import GOOD_SCORE, pack_documents
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-#: A document goes when the classifier finds it likelier bad than good.
-LEAST_SCORE = 0.5
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -30,7 +28,7 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a classifier learned from the labelled ones finds good."""
     model = quality_classifier.learn_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return quality_classifier.score_quality(docs, model).where(F.col("score") >= LEAST_SCORE).select(*COLUMNS)
+    return quality_classifier.score_quality(docs, model).where(F.col("score") >= GOOD_SCORE).select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airloom.llm import language_mixture, quality_classifier, quality_rules
 from airloom.llm.frames import smallest_by_hash
 from airloom.llm.url_filter import UrlRule, filter_urls, train_url_model
@@ -88,6 +90,14 @@ def test_classifier_separates_held_out_texts(spark, odd_docs):
     assert quality_classifier.score_quality(docs, untaught).select("score").distinct().collect() == [(0.5,)]
 
 
+def test_pipeline_keeps_only_documents_that_are_predicted_good(spark, data_root, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "learn_quality", lambda docs, labels: None)
+    monkeypatch.setattr(quality_classifier, "score_quality", lambda docs, model: docs.withColumn("score", F.col("doc_id") / 10))
+    docs = spark.range(11).selectExpr("id doc_id", "'' text", "'en' lang", "'' source", "0L n_chars")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, f"{data_root}/sf0.001")
+    assert sorted(r.doc_id for r in kept.collect()) == [7, 8, 9, 10]
+
+
 def test_url_rules_then_model(spark):
     rules = [UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/")]
     urls = [
