@@ -1,14 +1,26 @@
 """Removal of repeated and nearly repeated lines, by deletion neighbourhoods.
 
-Two lines are near copies when one word inserted, deleted or replaced turns one
-into the other. Both then share a variant with one word deleted. All variants are
-emitted as hashed keys, equal keys are joined, the edit distance is verified on
-the words, and only the line that comes first in the corpus stays.
+Two lines are near copies when few words inserted, deleted or replaced turn one
+into the other: one word, and in lines of 40 words or more one for every 20 words.
+Only the line that comes first in the corpus stays.
+
+Lines one word apart share a variant with one word deleted. All variants are
+emitted as hashed keys, equal keys are joined, and the edit distance is verified on
+the words.
 
 Emitting variants is dear, and most lines have no near copy. One edit leaves the
 first or the last half of the words as it was, so only lines that share such a half
 with another distinct line emit variants. Every key keeps just its earliest member,
 so large groups of copies never form pairs among themselves.
+
+Long lines may differ in more words than can be deleted in every combination. Cut
+into runs of 12 words, such a line has more runs than edits, so one run stands
+unchanged in its near copy. A run's key is the smallest hash of the four-word pieces
+in it, which is the same wherever the run begins. Few lines share such a key. These are
+cut again into runs of 6 words, and one run more than edits is enough to find a near
+copy: the rarest ones, so that a passage many lines quote seldom makes pairs. A line
+is compared with the earliest line that has such a run and, if that is too
+far off, with the other earlier ones.
 """
 
 from __future__ import annotations
@@ -18,6 +30,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from airloom.config import ensure_checkpoint_dir
 
@@ -25,6 +38,18 @@ from airloom.config import ensure_checkpoint_dir
 MIN_WORDS = 3
 #: In shorter lines a single word is too large a part to call them near copies.
 MIN_WORDS_NEAR = 8
+#: Near copies may differ in one word for every so many words of the longer line, and always in one.
+WORDS_PER_EDIT = 20
+#: From this length on two edits are allowed, and near copies are found by unchanged runs.
+LONG_WORDS = 2 * WORDS_PER_EDIT
+RUN_WORDS = 12
+PIECE_WORDS = 4
+#: Lines that share a run are compared by these shorter ones, of which a common passage spoils fewer.
+PART_WORDS = 6
+#: Lines a little shorter than LONG_WORDS can be near copies of long ones. Three runs leave one unchanged by two edits.
+MIN_WORDS_RUNS = 3 * RUN_WORDS
+#: Numbers that line keys are reduced to when lines are picked before a shuffle.
+SLOTS = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -56,6 +81,40 @@ def within_one_word(one: str, other: str) -> bool:
     return a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
+def run_keys(line: str, run_words: int) -> np.ndarray:
+    """Keys of the runs of ``run_words`` words, at least PIECE_WORDS, that begin at each word of a line."""
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in line.split()], np.uint64)
+    if len(hashes) < run_words:
+        return np.zeros(0, np.int64)
+    factors = np.multiply.accumulate(np.full(PIECE_WORDS, _FACTOR, np.uint64))
+    pieces = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WORDS) @ factors
+    return np.lib.stride_tricks.sliding_window_view(pieces, run_words - PIECE_WORDS + 1).min(1).view(np.int64)
+
+
+def within_edits(one: str, other: str) -> bool:
+    """Whether one line turns into the other by as many edited words as the longer one's length allows.
+
+    For every number of edits and every shift between the lines, it keeps how far they can be matched.
+    """
+    a, b = one.split(), other.split()
+    most, end = max(1, max(len(a), len(b)) // WORDS_PER_EDIT), len(b) - len(a)
+    if abs(end) > most:
+        return False
+    reached = {0: -1}
+    for edits in range(most + 1):
+        now = {}
+        for shift in range(-edits, edits + 1):
+            at = max(reached.get(shift, -2) + 1, reached.get(shift - 1, -2), reached.get(shift + 1, -2) + 1, -shift, 0)
+            at = min(at, len(a), len(b) - shift)
+            while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
+                at += 1
+            now[shift] = at
+        if now.get(end, -1) >= len(a):
+            return True
+        reached = now
+    return False
+
+
 def _lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """Every line that may be removed: its text, its words' hash ``line_key`` and its ``place`` in corpus order."""
     text = F.col(f"`{text_col}`")
@@ -79,16 +138,75 @@ def _half_keys() -> Column:
         half = F.floor(shorter / 2).cast("int")
         keys.append(F.xxhash64(F.lit(0), shorter, F.slice("words", F.lit(1), half)))
         keys.append(F.xxhash64(F.lit(1), shorter, F.slice("words", n - shorter + half + 1, shorter - half)))
-    return F.when(n >= MIN_WORDS_NEAR, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(n.between(MIN_WORDS_NEAR, LONG_WORDS - 1), F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _distinct_run_keys(line: str, run_words: int) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def keys_of(some: pa.Array) -> pa.Array:
+        return pa.array([np.unique(run_keys(text, run_words)) for text in some.to_pylist()], pa.list_(pa.int64()))
+
+    return keys_of(line)
+
+
+def _sharing_a_run(lines: DataFrame) -> DataFrame:
+    """(a), the first part of the keys of long lines that have a run's key in common with another distinct line."""
+    runs = lines.where(F.size("words") >= MIN_WORDS_RUNS).select("line_key.a", F.explode(_distinct_run_keys("line", RUN_WORDS)).alias("run"))
+    runs = runs.repartition("run")
+    met = runs.groupBy("run").agg(F.min("a").alias("least"), F.max("a").alias("most"))
+    return runs.join(met.where("least < most").select("run"), "run").select("a").distinct()
+
+
+def _near_long_copies(texts: DataFrame) -> DataFrame:
+    """(line_key) of the long lines among ``texts`` of which an earlier near copy exists."""
+
+    @F.arrow_udf("array<bigint>")
+    def parts_of(some: pa.Array) -> pa.Array:
+        return pa.array([run_keys(line, PART_WORDS)[::PART_WORDS] for line in some.to_pylist()], pa.list_(pa.int64()))
+
+    @F.arrow_udf("boolean")
+    def near(some: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([within_edits(a, b) for a, b in zip(some.to_pylist(), others.to_pylist(), strict=True)], pa.bool_())
+
+    long = texts.where(F.col("n_words") >= MIN_WORDS_RUNS)
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        others = long.select(F.col("at").alias("other_at"), F.col("line").alias("other"))
+        both = pairs.distinct().join(long.select("at", "line"), "at").join(others, "other_at")
+        return both.where(near("line", "other")).select("at").distinct()
+
+    runs = long.select("at", "n_words", F.explode(_distinct_run_keys("line", PART_WORDS)).alias("run"))
+    met = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("at").alias("earliest")).where("n > 1").checkpoint()
+    rarest = Window.partitionBy("at").orderBy(F.coalesce("n", F.lit(1)), "part")
+    needed = F.floor(F.col("n_words") / (WORDS_PER_EDIT - 1)) + 1
+    parts = long.select("at", "n_words", F.posexplode(parts_of("line")).alias("part", "run")).join(met, "run", "left")
+    parts = parts.withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= needed) & (F.col("earliest") < F.col("at")))
+    parts = parts.checkpoint()
+    found = checked(parts.select("at", F.col("earliest").alias("other_at"))).checkpoint()
+
+    left = parts.join(found, "at", "left_anti").select("run", "at", "n_words")
+    earlier = runs.select("run", F.col("at").alias("other_at"), F.col("n_words").alias("other_words"))
+    edits = F.floor(F.greatest("n_words", "other_words") / WORDS_PER_EDIT)
+    close = (F.col("other_at") < F.col("at")) & (F.abs(F.col("n_words") - F.col("other_words")) <= edits)
+    pairs = left.join(earlier, "run").where(close).select("at", "other_at")
+    return long.join(found.union(checked(pairs)), "at", "left_semi").select("line_key")
 
 
 def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     """(line_key) of the distinct lines of which an earlier near copy exists."""
     halves = distinct.select("line_key", "first", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    chosen = halves.join(shared, "half").select("line_key", F.col("first").alias("place")).distinct()
-    texts = lines.select("line_key", "place", "line").join(chosen, ["line_key", "place"], "left_semi")
-    texts = texts.dropDuplicates(["line_key"]).checkpoint()
+    chosen = halves.join(shared, "half").select("line_key", F.col("first").alias("place"))
+    runs = _sharing_a_run(lines)
+    long = distinct.join(runs, F.col("line_key.a") == F.col("a"), "left_semi").select("line_key", F.col("first").alias("place"))
+    chosen = chosen.union(long).distinct().checkpoint()
+    # At most SLOTS numbers, which keep most other lines' texts out of the shuffle.
+    slot = F.pmod(F.col("line_key.a"), F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(chosen.select(slot).distinct())
+    texts = lines.select("line_key", "place", "line", F.size("words").alias("n_words"), slot).join(slots, "slot", "left_semi").drop("slot")
+    texts = texts.join(chosen, ["line_key", "place"], "left_semi")
+    # ``at`` numbers the lines in corpus order.
+    texts = texts.dropDuplicates(["line_key"]).orderBy("place").withColumn("at", F.monotonically_increasing_id()).checkpoint()
 
     @F.arrow_udf("array<bigint>")
     def keys_of(some: pa.Array) -> pa.Array:
@@ -100,7 +218,8 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
 
     member = F.struct("place", "line_key")
     variants = (
-        texts.select(member.alias("member"), keys_of("line").alias("keys"))
+        texts.where(F.col("n_words") < LONG_WORDS)
+        .select(member.alias("member"), keys_of("line").alias("keys"))
         .select("member", F.floor(F.size("keys") / 2).alias("n"), F.posexplode("keys").alias("at", "key"))
         .select("key", "member", F.when(F.col("at") == 0, "whole").when(F.col("at") <= F.col("n"), "without").otherwise("place").alias("kind"))
         .repartition("key")
@@ -121,14 +240,14 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     )
     others = texts.select(F.col("line_key").alias("other_key"), F.col("line").alias("other"))
     checked = pairs.join(texts.select("line_key", "line"), "line_key").join(others, "other_key")
-    return checked.where(near("line", "other")).select("line_key").distinct()
+    return checked.where(near("line", "other")).select("line_key").union(_near_long_copies(texts)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with later copies and near copies of lines cut out of the texts, and ``n_dropped_lines``.
 
     Corpus order is that of the ids, null ids last, then of the lines. A line goes if
-    an earlier one, kept or not, has the same words or is one word edit away. Lines
+    an earlier one, kept or not, has the same words or is a near copy. Lines
     under MIN_WORDS words always stay. Rows repeated under one id count as one
     document and keep the same lines. A null text stays null, and a text that loses
     all its lines becomes empty.

@@ -5,7 +5,7 @@ import numpy as np
 import xxhash
 
 from airloom.llm.components import connected_components
-from airloom.llm.line_dedup import MIN_WORDS, MIN_WORDS_NEAR, drop_repeated_lines, within_one_word
+from airloom.llm.line_dedup import MIN_WORDS, MIN_WORDS_NEAR, drop_repeated_lines, within_edits, within_one_word
 from airloom.llm.simhash_dedup import keep_one_of_each_group, near_links, simhash, simhash_groups
 
 
@@ -104,3 +104,35 @@ def test_line_dedup_equals_comparing_every_pair_of_lines(spark, odd_docs, no_doc
     odd = drop_repeated_lines(odd_docs)
     assert odd.count() == odd_docs.count() and odd.where("text is null").count() == 1
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def word_distance(a: list, b: list) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_one_word_of_twenty(spark):
+    # Made-up lines; all share a passage, and most are edited copies of a few.
+    rng = random.Random(4)
+    passage = [f"p{i}" for i in range(14)]
+    bases = [passage + [f"w{rng.randint(0, 900)}" for _ in range(n)] for n in (20, 24, 25, 26, 27, 45, 46, 66, 90, 140)]
+    lines = []
+    for _ in range(150):
+        words = list(rng.choice(bases))
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = [f"n{rng.randint(0, 900)}"] * rng.randint(0, 1)
+        lines.append(words)
+    expected = []
+    for at, words in enumerate(lines):
+        near = [word_distance(words, e) <= max(1, max(len(words), len(e)) // 20) for e in lines[:at]]
+        assert near == [within_edits(" ".join(words), " ".join(e)) for e in lines[:at]]
+        expected.append("" if any(near) else " ".join(words))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs.repartition(5)).collect()}
+    assert [found[i] for i in range(len(lines))] == expected
+    assert 20 < expected.count("") < 130
