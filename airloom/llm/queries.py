@@ -8,21 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airloom.config import new_workspace
 from airloom.llm import (
     language_mixture,
+    license_scan,
+    license_templates,
     line_dedup,
     packing,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
     simhash_dedup,
+    spelling_variants,
     token_files,
     url_filter,
     vector_search,
+    whitening,
 )
 from airloom.llm.byte_bpe import token_ids
 from airloom.llm.frames import is_held_out
@@ -138,3 +142,49 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or contains, and the share of its words that is licence wording."""
+    named = {f"phrase {name}": text for name, text in license_templates.PHRASES.items()}
+    scanned = license_scan.scan_licenses(
+        _table(spark, tables_dir, "documents").select("doc_id", "text"), named | license_templates.TEXTS
+    )
+    is_phrase = "m -> startswith(m.template, 'phrase ')"
+    label = "if(startswith(m.template, 'phrase '), substring(m.template, 8), split(m.template, ' ')[0])"
+    base = scanned.withColumn("base", F.expr(f"filter(license_matches, {is_phrase})"))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.expr(f"transform({matches}, m -> {label})"))), ",")
+
+    return base.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("license_matches").alias("labels"),
+        F.coalesce(F.try_divide("license_words", "n_words"), F.lit(0.0)).alias("score"),
+    )
+
+
+def word_forms(documents: DataFrame) -> DataFrame:
+    """Every frequent word of the documents with its neighbours' number and its more frequent form."""
+    return spelling_variants.group_variants(spelling_variants.count_words(documents))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """The main components of every vector of whole numbers, one row each, and its exact distance from the mean."""
+    moments = whitening.moments_of(vectors, "vector")
+    whitened = whitening.whiten(vectors, moments)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value")
+    return whitened.withColumn("deviation", moments.deviation(F.col("vector"))).select("*", each).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(moments.n).cast("bigint").alias("n"),
+        "deviation",
+        "value.whitened",
+        "value.explained",
+        "identity_error",
+    )
