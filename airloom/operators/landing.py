@@ -1,6 +1,6 @@
 """Landing: collapse repeated deliveries, validate provider responses, flatten them.
 
-Each body is parsed once into a VARIANT (``try_parse_json``); validation and every
+Each body is parsed once into a VARIANT; validation and every
 extracted field navigate that binary value instead of re-parsing the text.
 Malformed JSON parses to null and is rejected with its whole body as the reason.
 """
@@ -40,7 +40,21 @@ def latest_deliveries(landed: DataFrame, co_partition: bool = True) -> DataFrame
     )
 
 
-def _get(v: Column, path: str, type_: str | None = None) -> Column:
+def parsed_body(body: Column) -> Column:
+    """A body as an array of one VARIANT value, or of none if the text is not one JSON value and nothing else.
+
+    A JSON parser stops after the first value, so the text is parsed as the first element of a
+    list whose second one is the text's hash. Only a text that holds exactly one value leaves the
+    hash in its place. :func:`body_value` reads from the first element without copying it out.
+    """
+    mark = F.xxhash64(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.filter(F.array(listed), lambda v: F.coalesce(F.try_variant_get(v, "$[1]", "bigint") == mark, F.lit(False)))
+
+
+def body_value(v: Column, path: str, type_: str | None = None) -> Column:
+    """The value at ``path`` of a parsed body, as a VARIANT or cast to ``type_``; null where it does not fit."""
+    path = path.replace("$", "$[0]", 1)
     if type_ is None:
         return F.variant_get(v, path, "variant")
     return F.try_variant_get(v, path, type_)
@@ -48,15 +62,15 @@ def _get(v: Column, path: str, type_: str | None = None) -> Column:
 
 def _present(v: Column, path: str) -> Column:
     # A key holding JSON null is a variant null, not SQL NULL, so it counts as present.
-    return F.variant_get(v, path, "variant").isNotNull()
+    return body_value(v, path).isNotNull()
 
 
 def air_verdict(v: Column, body: Column) -> tuple[Column, Column]:
     """(accepted, reason) of an air-quality response: status must be exactly "ok"."""
-    accepted = v.isNotNull() & F.coalesce(_get(v, "$.status", "string") == F.lit("ok"), F.lit(False))
-    data = _get(v, "$.data")
+    accepted = v.isNotNull() & F.coalesce(body_value(v, "$.status", "string") == F.lit("ok"), F.lit(False))
+    data = body_value(v, "$.data")
     data_is_text = F.coalesce(F.schema_of_variant(data) == F.lit("STRING"), F.lit(False))
-    reason = F.when(~accepted, F.when(data_is_text, _get(v, "$.data", "string")).otherwise(body))
+    reason = F.when(~accepted, F.when(data_is_text, body_value(v, "$.data", "string")).otherwise(body))
     return accepted, reason
 
 
@@ -81,10 +95,8 @@ def weather_verdict(v: Column) -> tuple[Column, Column]:
 
 def with_verdicts(deliveries: DataFrame) -> DataFrame:
     """Adds the parsed body ``_v``, ``accepted`` and ``reason`` to landed or deduplicated rows."""
-    # Inside brackets, anything after the body's one value makes the text invalid or a second element.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    single = F.variant_get(listed, "$[1]", "variant").isNull()
-    parsed = deliveries.withColumn("_v", F.when(single, F.variant_get(listed, "$[0]", "variant")))
+    # Exploding keeps Spark from parsing again in every later filter and projection that uses the value.
+    parsed = deliveries.select("*", F.explode_outer(parsed_body(F.col("body"))).alias("_v"))
     v, body, provider = F.col("_v"), F.col("body"), F.col("provider")
     air_ok, air_reason = air_verdict(v, body)
     met_ok, met_reason = weather_verdict(v)
@@ -104,13 +116,13 @@ def air_record(v: Column, city: Column) -> Column:
     empty = F.array().cast(FORECAST_TYPE)
     fields = [
         F.lit(AIR).alias("source"),
-        F.coalesce(_get(v, "$.data.city.name", "string"), city).alias("station"),
-        number_from_text(_get(v, "$.data.aqi", "string")).alias("aqi"),
-        _get(v, "$.data.dominentpol", "string").alias("dominant_pollutant"),
+        F.coalesce(body_value(v, "$.data.city.name", "string"), city).alias("station"),
+        number_from_text(body_value(v, "$.data.aqi", "string")).alias("aqi"),
+        body_value(v, "$.data.dominentpol", "string").alias("dominant_pollutant"),
     ]
-    fields += [number_from_text(_get(v, f"$.data.iaqi.{code}.v", "string")).alias(name) for code, name in IAQI_FIELDS]
+    fields += [number_from_text(body_value(v, f"$.data.iaqi.{code}.v", "string")).alias(name) for code, name in IAQI_FIELDS]
     fields += [
-        F.coalesce(_get(v, f"$.data.forecast.daily.{kind}", FORECAST_TYPE.simpleString()), empty).alias(
+        F.coalesce(body_value(v, f"$.data.forecast.daily.{kind}", FORECAST_TYPE.simpleString()), empty).alias(
             f"forecast_{kind}"
         )
         for kind in ("pm25", "o3", "uvi")
@@ -130,7 +142,7 @@ def hourly_block(body: Column) -> Column:
 
 def hour_index(v: Column, fetched_at: Column, hourly: Column) -> Column:
     """min(fetch hour in the payload's own zone, length of the temperature series - 1), 0-based."""
-    offset = F.coalesce(_get(v, "$.utc_offset_seconds", "bigint"), F.lit(0).cast("bigint"))
+    offset = F.coalesce(body_value(v, "$.utc_offset_seconds", "bigint"), F.lit(0).cast("bigint"))
     return F.least(utc_hour(fetched_at, offset), F.size(hourly["temperature_2m"]) - F.lit(1)).cast("long")
 
 
@@ -143,7 +155,7 @@ def day_slices(hourly: Column) -> list[Column]:
 
 
 def daily_json(v: Column) -> Column:
-    daily = _get(v, "$.daily")
+    daily = body_value(v, "$.daily")
     return F.when(daily.isNotNull() & ~F.is_variant_null(daily), F.to_json(daily))
 
 
@@ -151,10 +163,10 @@ def weather_record(v: Column, hourly: Column, idx: Column) -> Column:
     """The 22-field weather record of an accepted response."""
     fields = [
         F.lit(WEATHER).alias("source"),
-        _get(v, "$.current_weather.temperature", "double").alias("current_temp_c"),
-        _get(v, "$.current_weather.windspeed", "double").alias("current_wind_kmh"),
-        _get(v, "$.current_weather.winddirection", "double").alias("current_wind_dir"),
-        _get(v, "$.current_weather.weathercode", "bigint").alias("weathercode"),
+        body_value(v, "$.current_weather.temperature", "double").alias("current_temp_c"),
+        body_value(v, "$.current_weather.windspeed", "double").alias("current_wind_kmh"),
+        body_value(v, "$.current_weather.winddirection", "double").alias("current_wind_dir"),
+        body_value(v, "$.current_weather.weathercode", "bigint").alias("weathercode"),
     ]
     fields += hourly_values(hourly, idx)
     fields += day_slices(hourly)
