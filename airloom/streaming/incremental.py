@@ -4,9 +4,9 @@ Each micro-batch runs four stages and appends one audit entry per stage:
 
 1. land: fold the batch into the latest-delivery state;
 2. compute: rebuild the snapshots of the touched polls, update the readings
-   state, and recompute the feature rows from the earliest touched reading of
-   each city through the 48 readings after its latest touched one, with the 48
-   readings before as history context;
+   state, and recompute the feature rows of the touched days and of the days
+   that hold the 48 readings after them, reading no other days than these and
+   those with the 48 readings before;
 3. backup: write those rows as CSV under a folder named by the batch id;
 4. store: upsert them into the feature table and drop polls that stopped
    having a snapshot.
@@ -37,7 +37,7 @@ from airloom.sinks import csvfiles, store
 from airloom.sinks.snapshots import SNAPSHOT_SCHEMA
 from airloom.sinks.state import read_state
 from airloom.sinks.store import dates_of, delete_folder, on_dates, replace_dates
-from airloom.streaming.history import history_around
+from airloom.streaming.history import DAYS_SCHEMA, history_around, update_days
 from airloom.streaming.landing import DATE, DELIVERY_SCHEMA, landed_stream, merge_deliveries, run_available
 
 READINGS_SCHEMA = T.StructType(SNAPSHOT_SCHEMA.fields + [T.StructField(DATE, T.DateType())])
@@ -78,11 +78,12 @@ def update_readings(spark: SparkSession, touched: DataFrame, locations: DataFram
 def affected_rows(spark: SparkSession, touched: DataFrame, workspace: str, chunk_seconds: int) -> DataFrame:
     """Feature rows of every reading whose columns the touched polls can change."""
     readings = read_state(spark, f"{workspace}/readings", READINGS_SCHEMA)
-    series = readings.select("city", F.col("fetched_at_utc").alias("timestamp"), F.col("aqicn.aqi").alias("aqi"))
-    hist = history_around(series, touched.withColumnRenamed("fetched_at_utc", "timestamp"), chunk_seconds).drop("aqi")
-    first_day = touched.agg(F.min(DATE)).first()[0]
-    full = as_readings(readings.filter(F.col(DATE) >= F.lit(first_day)).drop(DATE))
-    joined = full.join(hist, ["city", "timestamp"], "inner")
+    series = readings.select("city", F.col("fetched_at_utc").alias("timestamp"), DATE, F.col("aqicn.aqi").alias("aqi"))
+    update_days(series, f"{workspace}/days", dates_of(touched, DATE))
+    days = read_state(spark, f"{workspace}/days", DAYS_SCHEMA)
+    hist = history_around(series, days, touched, chunk_seconds).drop("aqi").checkpoint()
+    full = as_readings(readings.where(on_dates(DATE, dates_of(hist, DATE))).drop(DATE))
+    joined = full.join(hist.drop(DATE), ["city", "timestamp"], "inner")
     c = scalar_columns()
     c.update(history_features(F.col("aqi_history")))
     c["timestamp"], c["city"] = F.col("timestamp"), F.col("city")
