@@ -14,6 +14,7 @@ from airloom.operators.landing import (
     weather_records,
     with_verdicts,
 )
+from airloom.operators.sequence import with_earlier_values
 
 
 def city_match_key(city: Column) -> Column:
@@ -89,3 +90,21 @@ def unpaired(verdicts: DataFrame) -> DataFrame:
         F.when(F.col("_air_landed").isNull(), F.lit("missing")).otherwise(F.lit("rejected")).alias("partner_state"),
     )
     return air_side.unionByName(met_side)
+
+
+def nearest_weather(polls: DataFrame, chunk_seconds: int) -> DataFrame:
+    """``polls`` with an air record, each with the weather record of its city fetched nearest to it as ``partner``.
+
+    ``polls`` has one row per (city, fetched_at_utc) with the structs ``air`` and ``weather``,
+    either of which may be null. At equal distance the earlier record counts; a city without
+    weather gives null. Searches run in both directions of time, split by time chunk.
+    """
+    weather = F.when(F.col("weather").isNotNull(), F.struct(F.col("fetched_at_utc").alias("at"), "weather"))
+    mirrored = F.timestamp_micros(-F.unix_micros("fetched_at_utc"))
+    rows = polls.select("city", "fetched_at_utc", mirrored.alias("_mirrored"), "air", weather.alias("_own"))
+    rows = with_earlier_values(rows, "city", "fetched_at_utc", {"_before": "_own"}, chunk_seconds)
+    rows = with_earlier_values(rows, "city", "_mirrored", {"_after": "_own"}, chunk_seconds)
+    own, now = F.col("_own"), F.unix_micros("fetched_at_utc")
+    to_before, to_after = now - F.unix_micros("_before.at"), F.unix_micros("_after.at") - now
+    closest = F.when(to_after < to_before, F.col("_after")).otherwise(F.coalesce("_before", "_after"))
+    return rows.where("air is not null").select("city", "fetched_at_utc", "air", F.coalesce(own, closest).alias("partner"))

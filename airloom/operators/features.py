@@ -100,6 +100,15 @@ def with_aqi_history(readings_df: DataFrame, chunk_seconds: int) -> DataFrame:
     return prev.withColumn("aqi_history", values).drop("_prev", "_aqi")
 
 
+def rows_with_history(readings_df: DataFrame, *extra: str) -> DataFrame:
+    """The 68 typed columns of readings that carry their ``aqi_history``, and some columns more."""
+    cols = scalar_columns()
+    cols.update(history_features(F.col("aqi_history")))
+    cols["timestamp"] = F.col("timestamp")
+    cols["city"] = F.col("city")
+    return readings_df.select(*[cols[n].cast(FEATURE_TYPES[n]).alias(n) for n in FEATURE_COLUMNS], *extra)
+
+
 def feature_rows(readings_df: DataFrame, chunk_seconds: int, materialize: bool = True) -> DataFrame:
     """The 68-column feature table, typed as declared, from snapshot readings.
 
@@ -110,12 +119,7 @@ def feature_rows(readings_df: DataFrame, chunk_seconds: int, materialize: bool =
     if materialize:
         ensure_checkpoint_dir(readings_df.sparkSession)
         readings_df = readings_df.checkpoint()
-    hist = with_aqi_history(readings_df, chunk_seconds)
-    cols = scalar_columns()
-    cols.update(history_features(F.col("aqi_history")))
-    cols["timestamp"] = F.col("timestamp")
-    cols["city"] = F.col("city")
-    return hist.select(*[cols[n].cast(FEATURE_TYPES[n]).alias(n) for n in FEATURE_COLUMNS])
+    return rows_with_history(with_aqi_history(readings_df, chunk_seconds))
 
 
 def with_partition_date(features: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airloom.config import ensure_checkpoint_dir, history_chunk_seconds
 from airloom.functions.numeric import minutes_between, rnd, utc_date
 from airloom.operators import assemble
 from airloom.operators.landing import (
@@ -114,3 +115,18 @@ def station_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("fetched_at_utc").alias("last_seen"),
         F.count(F.lit(1)).alias("readings"),
     )
+
+
+def nearest_weather_pairing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every air reading with the weather response of its city fetched nearest to it, before or after."""
+    ensure_checkpoint_dir(spark)
+    judged = common.verdicts(spark, tables_dir)
+    air = air_records(judged).select(*POLL_KEY, F.struct("aqicn.station", "aqicn.aqi").alias("air"))
+    values = F.struct("openmeteo.current_temp_c", "openmeteo.current_wind_kmh", "openmeteo.weathercode")
+    weather = weather_records(judged).select(*POLL_KEY, values.alias("weather"))
+    polls = air.join(weather, POLL_KEY, "full").checkpoint()
+    found = assemble.nearest_weather(polls, history_chunk_seconds(spark))
+    gap = F.abs(F.unix_micros("partner.at") - F.unix_micros("fetched_at_utc")) / 60_000_000
+    return found.select(
+        *POLL_KEY, "air.*", F.col("partner.at").alias("weather_fetched_at"), gap.alias("gap_minutes"), "partner.weather.*"
+    )

@@ -26,13 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airloom.config import ensure_checkpoint_dir
-from airloom.functions.history import history_features
 from airloom.functions.numeric import utc_date
 from airloom.operators.assemble import snapshots_from_verdicts
 from airloom.operators.features import readings as as_readings
-from airloom.operators.features import scalar_columns
+from airloom.operators.features import rows_with_history
 from airloom.operators.landing import with_verdicts
-from airloom.schemas import FEATURE_COLUMNS, FEATURE_TYPES
 from airloom.sinks import csvfiles, store
 from airloom.sinks.snapshots import SNAPSHOT_SCHEMA
 from airloom.sinks.state import read_state
@@ -83,11 +81,7 @@ def affected_rows(spark: SparkSession, touched: DataFrame, workspace: str, chunk
     days = read_state(spark, f"{workspace}/days", DAYS_SCHEMA)
     hist = history_around(series, days, touched, chunk_seconds).drop("aqi").checkpoint()
     full = as_readings(readings.where(on_dates(DATE, dates_of(hist, DATE))).drop(DATE))
-    joined = full.join(hist.drop(DATE), ["city", "timestamp"], "inner")
-    c = scalar_columns()
-    c.update(history_features(F.col("aqi_history")))
-    c["timestamp"], c["city"] = F.col("timestamp"), F.col("city")
-    return joined.select(*[c[n].cast(FEATURE_TYPES[n]).alias(n) for n in FEATURE_COLUMNS])
+    return rows_with_history(full.join(hist.drop(DATE), ["city", "timestamp"], "inner"))
 
 
 def refresh_batch(
