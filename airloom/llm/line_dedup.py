@@ -34,8 +34,8 @@ from pyspark.sql.window import Window
 
 from airloom.config import ensure_checkpoint_dir
 
-#: Shorter lines, such as "Yes." or a closing brace, are part of what surrounds them and always stay.
-MIN_WORDS = 3
+#: White space around a line, such as the carriage return of some line ends, is no part of its words.
+SPACES = " \t\r\f\v"
 #: In shorter lines a single word is too large a part to call them near copies.
 MIN_WORDS_NEAR = 8
 #: Near copies may differ in one word for every so many words of the longer line, and always in one.
@@ -115,15 +115,16 @@ def within_edits(one: str, other: str) -> bool:
     return False
 
 
-def _lines(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
+def _lines(docs: DataFrame, text_col: str, id_col: str, min_words: int) -> DataFrame:
     """Every line that may be removed: its text, its words' hash ``line_key`` and its ``place`` in corpus order."""
     text = F.col(f"`{text_col}`")
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"),
         F.xxhash64(text).alias("text_key"),
         F.posexplode(F.split(text, "\n")).alias("line_no", "line"),
-    ).withColumn("words", F.split(F.trim("line"), r"\s+"))
-    return rows.where(F.size("words") >= MIN_WORDS).select(
+    ).withColumn("trimmed", F.trim("line", F.lit(SPACES)))
+    rows = rows.where(F.col("trimmed") != "").withColumn("words", F.split("trimmed", r"\s+"))
+    return rows.where(F.size("words") >= min_words).select(
         "line",
         "words",
         F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("line_key"),
@@ -243,17 +244,17 @@ def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
     return checked.where(near("line", "other")).select("line_key").union(_near_long_copies(texts)).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", min_words: int = 1) -> DataFrame:
     """``docs`` with later copies and near copies of lines cut out of the texts, and ``n_dropped_lines``.
 
     Corpus order is that of the ids, null ids last, then of the lines. A line goes if
-    an earlier one, kept or not, has the same words or is a near copy. Lines
-    under MIN_WORDS words always stay. Rows repeated under one id count as one
+    an earlier one, kept or not, has the same words or is a near copy. Lines without
+    words always stay, and so do those under ``min_words`` words. Rows repeated under one id count as one
     document and keep the same lines. A null text stays null, and a text that loses
     all its lines becomes empty.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, text_col, id_col)
+    lines = _lines(docs, text_col, id_col, min_words)
     distinct = (
         lines.select("line_key", "place", _half_keys().alias("half_keys"))
         .groupBy("line_key")

@@ -5,7 +5,7 @@ import numpy as np
 import xxhash
 
 from airloom.llm.components import connected_components
-from airloom.llm.line_dedup import MIN_WORDS, MIN_WORDS_NEAR, drop_repeated_lines, within_edits, within_one_word
+from airloom.llm.line_dedup import MIN_WORDS_NEAR, drop_repeated_lines, within_edits, within_one_word
 from airloom.llm.simhash_dedup import keep_one_of_each_group, near_links, simhash, simhash_groups
 
 
@@ -73,7 +73,7 @@ def plain_line_dedup(docs: list[tuple]) -> dict:
         for line in text.split("\n"):
             words = line.split()
             close = len(words) >= MIN_WORDS_NEAR
-            again = len(words) >= MIN_WORDS and any(
+            again = any(
                 e.split() == words or (close and len(e.split()) >= MIN_WORDS_NEAR and within_one_word(e, line)) for e in earlier
             )
             earlier.append(line)
@@ -106,6 +106,18 @@ def test_line_dedup_equals_comparing_every_pair_of_lines(spark, odd_docs, no_doc
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_space_around_lines_and_a_common_passage_do_not_matter(spark):
+    # Made-up lines: equal but for white space, then thousands that share a long passage and are else different.
+    texts = ["one two\n}\n\nlast words here", "\tone two\r\n}\r\n\r\nlast words here \t", "one  two\x0c"]
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts += [f"{passage} " + " ".join(f"w{i}x{k}" for k in range(15)) for i in range(3000)] + [passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert [found[i] for i in range(3)] == [texts[0], "\r", ""] and [found[i] for i in range(3, len(texts))] == texts[3:]
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(docs.where("doc_id < 3"), min_words=3).collect()}
+    assert kept == {0: texts[0], 1: "\tone two\r\n}\r\n\r", 2: texts[2]}
+
+
 def word_distance(a: list, b: list) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
