@@ -31,7 +31,8 @@ from airloom.llm.frames import slices, with_struct
 
 BLANK = "▁"
 NEVER = float("-inf")
-MAX_REMEMBERED = 250_000
+#: Words remembered by one Python worker before it starts afresh; about 200 bytes each.
+MAX_REMEMBERED = 600_000
 MAX_WORD_CHARS = 64
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 _LETTER_END = re.compile(r"[^\W\d_][\W\d_]")
