@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +17,14 @@ from airloom.config import ensure_checkpoint_dir
 SLICE_BYTES = 2_000_000
 
 
+def _return_memory() -> None:
+    """Give memory that earlier batches needed back to the system, as Python workers live on from job to job."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
     """The values of a string or binary array in lists of about ``limit`` bytes each."""
     start = held = 0
@@ -27,7 +36,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list]:
         held += size
     if start < len(sizes):
         yield texts.slice(start).to_pylist()
-    pa.default_memory_pool().release_unused()  # workers live on, and would keep what earlier batches needed
+    _return_memory()
 
 
 def with_struct(docs: DataFrame, made: Column, fields: list[str], prefix: str = "__made") -> DataFrame:
