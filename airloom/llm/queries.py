@@ -85,12 +85,16 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_dropped_lines")
 
 
-def pack_documents(documents: DataFrame) -> DataFrame:
+def pack_documents(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of the documents' tokens stands in the sequences, with its checksum and, if asked for, its ids.
+
+    ``ids`` holds 4 bytes a token. Without them, only the checksums are shuffled.
+    """
     ids = token_ids(F.col("text"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
     pieces = packing.cut_pieces(documents.select("doc_id", ids.alias("ids")), capacity=SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *(["ids"] if with_ids else [])
     )
 
 
