@@ -43,8 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where every piece of the remaining documents stands in the training sequences."""
-    return pack_documents(docs)
+    """The token ids of every piece of the remaining documents, and where it stands in the training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
