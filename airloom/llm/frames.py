@@ -68,3 +68,21 @@ def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, by checksum of the id, that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written to the new folder ``path`` and read back.
+
+    What their computation shuffled is removed at once, not when the driver happens to collect garbage.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    return spark.read.schema(rows.schema).parquet(path)

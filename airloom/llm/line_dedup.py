@@ -13,14 +13,15 @@ first or the last half of the words as it was, so only lines that share such a h
 with another distinct line emit variants. Every key keeps just its earliest member,
 so large groups of copies never form pairs among themselves.
 
-Long lines may differ in more words than can be deleted in every combination. Cut
-into runs of 12 words, such a line has more runs than edits, so one run stands
-unchanged in its near copy. A run's key is the smallest hash of the four-word pieces
-in it, which is the same wherever the run begins. Few lines share such a key. These are
-cut again into runs of 6 words, and one run more than edits is enough to find a near
-copy: the rarest ones, so that a passage many lines quote seldom makes pairs. A line
-is compared with the earliest line that has such a run and, if that is too
-far off, with the other earlier ones.
+Long lines may differ in more words than can be deleted in every combination. Such
+edits leave one run of 13 words as it was, so only long lines that share such a run
+with another distinct line go on. These are cut into runs of 8 words, and one run more
+than edits is enough to find a near copy: the rarest ones, so that a passage many lines
+quote seldom makes pairs. A line is compared with the earliest line that has such a run
+and, if that is too far off, with the other earlier ones.
+
+Texts are read once for the keys of all lines and once for the few lines to compare;
+everything in between works on keys. Intermediate tables go to the shared workspace.
 """
 
 from __future__ import annotations
@@ -32,24 +33,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from airloom.config import ensure_checkpoint_dir
+from airloom.config import new_workspace
+from airloom.llm.frames import slices, stored
+from airloom.llm.line_keys import Lines, block_keys, half_keys, line_keys, read_lines, run_keys
 
-#: White space around a line, such as the carriage return of some line ends, is no part of its words.
-SPACES = " \t\r\f\v"
 #: In shorter lines a single word is too large a part to call them near copies.
 MIN_WORDS_NEAR = 8
 #: Near copies may differ in one word for every so many words of the longer line, and always in one.
 WORDS_PER_EDIT = 20
 #: From this length on two edits are allowed, and near copies are found by unchanged runs.
 LONG_WORDS = 2 * WORDS_PER_EDIT
-RUN_WORDS = 12
-PIECE_WORDS = 4
+#: Lines a little shorter than LONG_WORDS can be near copies of long ones.
+MIN_WORDS_RUNS = LONG_WORDS - 2
+#: Two edits in 40 words, or one more for every 20 further ones, leave a run of so many words unchanged.
+RUN_WORDS = 13
 #: Lines that share a run are compared by these shorter ones, of which a common passage spoils fewer.
-PART_WORDS = 6
-#: Lines a little shorter than LONG_WORDS can be near copies of long ones. Three runs leave one unchanged by two edits.
-MIN_WORDS_RUNS = 3 * RUN_WORDS
-#: Numbers that line keys are reduced to when lines are picked before a shuffle.
-SLOTS = 1 << 20
+PART_WORDS = 8
+PIECE_WORDS = 4
+#: Bits of the map that tells, before a shuffle, which lines' texts may be needed: 16 MB at most.
+MAP_BITS = 1 << 27
 
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -81,16 +83,6 @@ def within_one_word(one: str, other: str) -> bool:
     return a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
-def run_keys(line: str, run_words: int) -> np.ndarray:
-    """Keys of the runs of ``run_words`` words, at least PIECE_WORDS, that begin at each word of a line."""
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in line.split()], np.uint64)
-    if len(hashes) < run_words:
-        return np.zeros(0, np.int64)
-    factors = np.multiply.accumulate(np.full(PIECE_WORDS, _FACTOR, np.uint64))
-    pieces = np.lib.stride_tricks.sliding_window_view(hashes, PIECE_WORDS) @ factors
-    return np.lib.stride_tricks.sliding_window_view(pieces, run_words - PIECE_WORDS + 1).min(1).view(np.int64)
-
-
 def within_edits(one: str, other: str) -> bool:
     """Whether one line turns into the other by as many edited words as the longer one's length allows.
 
@@ -115,133 +107,145 @@ def within_edits(one: str, other: str) -> bool:
     return False
 
 
-def _lines(docs: DataFrame, text_col: str, id_col: str, min_words: int) -> DataFrame:
-    """Every line that may be removed: its text, its words' hash ``line_key`` and its ``place`` in corpus order."""
-    text = F.col(f"`{text_col}`")
-    rows = docs.select(
-        F.col(f"`{id_col}`").alias("id"),
-        F.xxhash64(text).alias("text_key"),
-        F.posexplode(F.split(text, "\n")).alias("line_no", "line"),
-    ).withColumn("trimmed", F.trim("line", F.lit(SPACES)))
-    rows = rows.where(F.col("trimmed") != "").withColumn("words", F.split("trimmed", r"\s+"))
-    return rows.where(F.size("words") >= min_words).select(
-        "line",
-        "words",
-        F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("line_key"),
-        F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "line_no").alias("place"),
-    )
-
-
-def _half_keys() -> Column:
-    """Keys of the first and the last half of a line's words, as this line and as a longer partner's shorter one."""
-    n, keys = F.size("words"), []
-    for shorter in (n, n - 1):
-        half = F.floor(shorter / 2).cast("int")
-        keys.append(F.xxhash64(F.lit(0), shorter, F.slice("words", F.lit(1), half)))
-        keys.append(F.xxhash64(F.lit(1), shorter, F.slice("words", n - shorter + half + 1, shorter - half)))
-    return F.when(n.between(MIN_WORDS_NEAR, LONG_WORDS - 1), F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
-
-
-def _distinct_run_keys(line: str, run_words: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def keys_of(some: pa.Array) -> pa.Array:
-        return pa.array([np.unique(run_keys(text, run_words)) for text in some.to_pylist()], pa.list_(pa.int64()))
-
-    return keys_of(line)
-
-
-def _sharing_a_run(lines: DataFrame) -> DataFrame:
-    """(a), the first part of the keys of long lines that have a run's key in common with another distinct line."""
-    runs = lines.where(F.size("words") >= MIN_WORDS_RUNS).select("line_key.a", F.explode(_distinct_run_keys("line", RUN_WORDS)).alias("run"))
-    runs = runs.repartition("run")
-    met = runs.groupBy("run").agg(F.min("a").alias("least"), F.max("a").alias("most"))
-    return runs.join(met.where("least < most").select("run"), "run").select("a").distinct()
-
+def _read(text: str, made: str, values) -> Column:
+    """An array for every text, of structs ``made`` of what ``values`` returns.
 
-def _near_long_copies(texts: DataFrame) -> DataFrame:
-    """(line_key) of the long lines among ``texts`` of which an earlier near copy exists."""
+    ``values(lines, text)`` gets the lines of several joined texts and returns the line of each
+    value, ascending, and the fields after the first, which is the line's number in its own text.
+    """
 
-    @F.arrow_udf("array<bigint>")
-    def parts_of(some: pa.Array) -> pa.Array:
-        return pa.array([run_keys(line, PART_WORDS)[::PART_WORDS] for line in some.to_pylist()], pa.list_(pa.int64()))
+    @F.arrow_udf(f"array<struct<line_no int, {made}>>")
+    def read(texts: pa.Array) -> pa.Array:
+        names = ["line_no", *(field.split()[0] for field in made.split(", "))]
+        done = []
+        for some in slices(texts.cast(pa.binary())):
+            joined = b"\n".join([t for t in some if t is not None])
+            bounds = np.cumsum([0] + [0 if t is None else t.count(b"\n") + 1 for t in some])
+            line, fields = values(read_lines(joined), joined)
+            offsets = np.searchsorted(line, bounds)
+            line_no = (line - np.repeat(bounds[:-1], np.diff(offsets))).astype(np.int32)
+            rows = pa.StructArray.from_arrays([pa.array(line_no), *fields], names)
+            done.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows))
+        return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.struct([(n, pa.int32()) for n in names])))
+
+    return read(text)
+
+
+def _keyed(lines: Lines, min_words: int) -> tuple[np.ndarray, list[pa.Array]]:
+    """Every line that may be removed, with its keys and those that it shares with near copies."""
+    line, n = np.flatnonzero(lines.n_words >= max(1, min_words)), lines.n_words
+    short = line[(n[line] >= MIN_WORDS_NEAR) & (n[line] < LONG_WORDS)]
+    halves, of_half = half_keys(lines, short)
+    runs, of_run = run_keys(lines, line[n[line] >= MIN_WORDS_RUNS], RUN_WORDS, PIECE_WORDS)
+    keys, owner = np.concatenate((halves, runs)), np.concatenate((of_half, of_run))
+    order = np.argsort(owner, kind="stable")
+    ends = np.append(np.searchsorted(owner[order], line), len(owner))
+    shared = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order]))
+    one, other = line_keys(lines)
+    return line, [pa.array(one[line]), pa.array(other[line]), pa.array(n[line].astype(np.int32)), shared]
+
+
+def _with_text(lines: Lines, text: bytes) -> tuple[np.ndarray, list[pa.Array]]:
+    """The lines that are long enough for near copies, with their keys and texts."""
+    line, (one, other) = np.flatnonzero(lines.n_words >= MIN_WORDS_NEAR), line_keys(lines)
+    each = text.split(b"\n")
+    return line, [pa.array(one[line]), pa.array(other[line]), pa.array([each[i] for i in line], pa.string())]
+
+
+def _lines(docs: DataFrame, text_col: str, id_col: str, read: Column) -> DataFrame:
+    """One row for every line that ``read`` returns, with its ``place`` in corpus order."""
+    id_, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    rows = docs.select(id_.alias("id"), F.xxhash64(text).alias("text_key"), read.alias("lines"))
+    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "line.line_no").alias("place")
+    return rows.select("id", "text_key", F.explode("lines").alias("line")).select(place, "line.*").drop("line_no")
+
+
+def _compared_lines(distinct: DataFrame, lines: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The distinct lines that may have a near copy, with their texts, numbered ``at`` in corpus order."""
+    keys = lines.select("a", F.explode("shared").alias("key")).repartition("key")
+    met = keys.groupBy("key").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least < most")
+    sharing = keys.join(met.select("key"), "key").select("a").distinct()
+    chosen = distinct.join(sharing, "a", "left_semi").select("a", "b", F.col("first").alias("place"), "n_words")
+    chosen = stored(chosen.orderBy("place").withColumn("at", F.monotonically_increasing_id()), f"{folder}/chosen")
+
+    slot = F.pmod("a", F.lit(MAP_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bitmap = chosen.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    maybe = texts.withColumn("bucket", bucket).withColumn("bit", bit).join(F.broadcast(bitmap), "bucket")
+    maybe = maybe.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select("a", "b", "place", "line")
+    found = maybe.join(chosen, ["a", "b", "place"]).dropDuplicates(["a", "b", "place"])
+    return stored(found.select("at", "a", "b", "n_words", "line"), f"{folder}/texts")
+
+
+def _near(pairs: DataFrame, texts: DataFrame, is_near) -> DataFrame:
+    """(at) of the lines in ``pairs`` (at, other_at) that ``is_near`` finds near their partner."""
 
     @F.arrow_udf("boolean")
     def near(some: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([within_edits(a, b) for a, b in zip(some.to_pylist(), others.to_pylist(), strict=True)], pa.bool_())
+        return pa.array([is_near(a, b) for a, b in zip(some.to_pylist(), others.to_pylist(), strict=True)], pa.bool_())
 
-    long = texts.where(F.col("n_words") >= MIN_WORDS_RUNS)
+    others = texts.select(F.col("at").alias("other_at"), F.col("line").alias("other"))
+    both = pairs.distinct().join(texts.select("at", "line"), "at").join(others, "other_at")
+    return both.where(near("line", "other")).select("at").distinct()
 
-    def checked(pairs: DataFrame) -> DataFrame:
-        others = long.select(F.col("at").alias("other_at"), F.col("line").alias("other"))
-        both = pairs.distinct().join(long.select("at", "line"), "at").join(others, "other_at")
-        return both.where(near("line", "other")).select("at").distinct()
-
-    runs = long.select("at", "n_words", F.explode(_distinct_run_keys("line", PART_WORDS)).alias("run"))
-    met = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("at").alias("earliest")).where("n > 1").checkpoint()
-    rarest = Window.partitionBy("at").orderBy(F.coalesce("n", F.lit(1)), "part")
-    needed = F.floor(F.col("n_words") / (WORDS_PER_EDIT - 1)) + 1
-    parts = long.select("at", "n_words", F.posexplode(parts_of("line")).alias("part", "run")).join(met, "run", "left")
-    parts = parts.withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= needed) & (F.col("earliest") < F.col("at")))
-    parts = parts.checkpoint()
-    found = checked(parts.select("at", F.col("earliest").alias("other_at"))).checkpoint()
 
-    left = parts.join(found, "at", "left_anti").select("run", "at", "n_words")
-    earlier = runs.select("run", F.col("at").alias("other_at"), F.col("n_words").alias("other_words"))
-    edits = F.floor(F.greatest("n_words", "other_words") / WORDS_PER_EDIT)
-    close = (F.col("other_at") < F.col("at")) & (F.abs(F.col("n_words") - F.col("other_words")) <= edits)
-    pairs = left.join(earlier, "run").where(close).select("at", "other_at")
-    return long.join(found.union(checked(pairs)), "at", "left_semi").select("line_key")
-
-
-def _near_copies(distinct: DataFrame, lines: DataFrame) -> DataFrame:
-    """(line_key) of the distinct lines of which an earlier near copy exists."""
-    halves = distinct.select("line_key", "first", F.explode("half_keys").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    chosen = halves.join(shared, "half").select("line_key", F.col("first").alias("place"))
-    runs = _sharing_a_run(lines)
-    long = distinct.join(runs, F.col("line_key.a") == F.col("a"), "left_semi").select("line_key", F.col("first").alias("place"))
-    chosen = chosen.union(long).distinct().checkpoint()
-    # At most SLOTS numbers, which keep most other lines' texts out of the shuffle.
-    slot = F.pmod(F.col("line_key.a"), F.lit(SLOTS)).alias("slot")
-    slots = F.broadcast(chosen.select(slot).distinct())
-    texts = lines.select("line_key", "place", "line", F.size("words").alias("n_words"), slot).join(slots, "slot", "left_semi").drop("slot")
-    texts = texts.join(chosen, ["line_key", "place"], "left_semi")
-    # ``at`` numbers the lines in corpus order.
-    texts = texts.dropDuplicates(["line_key"]).orderBy("place").withColumn("at", F.monotonically_increasing_id()).checkpoint()
+def _near_short_copies(texts: DataFrame) -> DataFrame:
+    """(at) of the shorter lines among ``texts`` of which an earlier near copy exists."""
 
     @F.arrow_udf("array<bigint>")
     def keys_of(some: pa.Array) -> pa.Array:
         return pa.array([deletion_keys(line) for line in some.to_pylist()], pa.list_(pa.int64()))
 
-    @F.arrow_udf("boolean")
-    def near(some: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([within_one_word(a, b) for a, b in zip(some.to_pylist(), others.to_pylist(), strict=True)], pa.bool_())
-
-    member = F.struct("place", "line_key")
+    short = texts.where(F.col("n_words") < LONG_WORDS)
     variants = (
-        texts.where(F.col("n_words") < LONG_WORDS)
-        .select(member.alias("member"), keys_of("line").alias("keys"))
-        .select("member", F.floor(F.size("keys") / 2).alias("n"), F.posexplode("keys").alias("at", "key"))
-        .select("key", "member", F.when(F.col("at") == 0, "whole").when(F.col("at") <= F.col("n"), "without").otherwise("place").alias("kind"))
+        short.select("at", "n_words", F.posexplode(keys_of("line")).alias("place", "key"))
+        .select("key", "at", F.when(F.col("place") == 0, "whole").when(F.col("place") <= F.col("n_words"), "without").otherwise("place").alias("kind"))
         .repartition("key")
     )
     met = variants.groupBy("key").agg(
         F.count("*").alias("n"),
-        F.min("member").alias("earliest"),
-        F.min(F.when(F.col("kind") == "whole", F.col("member"))).alias("earliest_whole"),
+        F.min("at").alias("earliest"),
+        F.min(F.when(F.col("kind") == "whole", F.col("at"))).alias("earliest_whole"),
     )
     # Two lines that each miss another word differ in two places; only the whole shorter line is near to them.
     partner = F.when(F.col("kind") == "without", F.col("earliest_whole")).otherwise(F.col("earliest"))
-    pairs = (
-        variants.join(met.where("n > 1"), "key")
-        .select("member", partner.alias("partner"))
-        .where(F.col("partner") < F.col("member"))
-        .select(F.col("member.line_key").alias("line_key"), F.col("partner.line_key").alias("other_key"))
-        .distinct()
-    )
-    others = texts.select(F.col("line_key").alias("other_key"), F.col("line").alias("other"))
-    checked = pairs.join(texts.select("line_key", "line"), "line_key").join(others, "other_key")
-    return checked.where(near("line", "other")).select("line_key").union(_near_long_copies(texts)).distinct()
+    pairs = variants.join(met.where("n > 1"), "key").select("at", partner.alias("other_at")).where("other_at < at")
+    return _near(pairs, short, within_one_word)
+
+
+def _near_long_copies(texts: DataFrame, folder: str) -> DataFrame:
+    """(at) of the long lines among ``texts`` of which an earlier near copy exists."""
+
+    def parts(lines: Lines, _: bytes) -> tuple[np.ndarray, list[pa.Array]]:
+        keys, line = run_keys(lines, np.arange(len(lines.first)), PART_WORDS, PIECE_WORDS)
+        return line, [pa.array(keys)]
+
+    def blocks(lines: Lines, _: bytes) -> tuple[np.ndarray, list[pa.Array]]:
+        keys, line = block_keys(lines, PART_WORDS, PIECE_WORDS)
+        return line, [pa.array(keys)]
+
+    def cut(how) -> DataFrame:
+        rows = long.select("at", "n_words", F.explode(_read("line", "run bigint", how)).alias("part"))
+        return rows.select("at", "n_words", "part.run")
+
+    long = texts.where(F.col("n_words") >= MIN_WORDS_RUNS)
+    runs = cut(parts)
+    met = runs.groupBy("run").agg(F.min("at").alias("earliest"), F.max("at").alias("latest"), F.count("*").alias("n"))
+    met = stored(met.where("earliest < latest"), f"{folder}/met")
+    rarest = Window.partitionBy("at").orderBy(F.coalesce("n", F.lit(1)), "run")
+    needed = F.floor(F.col("n_words") / (WORDS_PER_EDIT - 1)) + 1
+    rare = cut(blocks).join(met, "run", "left").withColumn("rank", F.row_number().over(rarest))
+    rare = stored(rare.where((F.col("rank") <= needed) & (F.col("earliest") < F.col("at"))), f"{folder}/rare")
+    found = _near(rare.select("at", F.col("earliest").alias("other_at")), long, within_edits)
+    found = stored(found, f"{folder}/near_earliest")
+
+    left = rare.join(found, "at", "left_anti").select("run", "at", "n_words", "earliest")
+    earlier = runs.select("run", F.col("at").alias("other_at"), F.col("n_words").alias("other_words"))
+    edits = F.floor(F.greatest("n_words", "other_words") / WORDS_PER_EDIT)
+    close = (F.col("other_at") < F.col("at")) & (F.abs(F.col("n_words") - F.col("other_words")) <= edits)
+    pairs = left.join(earlier, "run").where(close & (F.col("other_at") > F.col("earliest"))).select("at", "other_at")
+    return found.union(_near(pairs, long, within_edits))
 
 
 def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", min_words: int = 1) -> DataFrame:
@@ -253,30 +257,30 @@ def drop_repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "
     document and keep the same lines. A null text stays null, and a text that loses
     all its lines becomes empty.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, text_col, id_col, min_words)
-    distinct = (
-        lines.select("line_key", "place", _half_keys().alias("half_keys"))
-        .groupBy("line_key")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.first("half_keys").alias("half_keys"))
-        .checkpoint()
-    )
-    near = _near_copies(distinct, lines).withColumn("near", F.lit(True))
+    folder = new_workspace(docs.sparkSession, "line_dedup")
+    made = "a bigint, b bigint, n_words int, shared array<bigint>"
+    keyed = _read(f"`{text_col}`", made, lambda lines, _: _keyed(lines, min_words))
+    lines = stored(_lines(docs, text_col, id_col, keyed), f"{folder}/lines")
+    distinct = lines.groupBy("a", "b").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min("n_words").alias("n_words"))
+    distinct = stored(distinct, f"{folder}/distinct")
+    with_text = _lines(docs, text_col, id_col, _read(f"`{text_col}`", "a bigint, b bigint, line string", _with_text))
+    texts = _compared_lines(distinct, lines, with_text, folder)
+    near = _near_short_copies(texts).union(_near_long_copies(texts, folder)).distinct()
+    near = stored(texts.join(near, "at", "left_semi").select("a", "b", F.lit(True).alias("near")), f"{folder}/near")
     marked = (
-        distinct.select("line_key", "first", (F.col("first") < F.col("last")).alias("repeated"))
-        .join(near, "line_key", "left")
-        .where("repeated or near")
-        .select("line_key.*", "first", F.coalesce("near", F.lit(False)).alias("near"))
+        distinct.join(near, ["a", "b"], "left")
+        .where("near or first < last")
+        .select("a", "b", "first", F.coalesce("near", F.lit(False)).alias("near"))
     )
-    # Joined on the key's two parts, which shuffles both sides anew: Spark can then split the rows of a very common line.
     gone = (
-        lines.select("line_key.*", "place")
+        lines.select("a", "b", "place")
         .join(marked, ["a", "b"])
         .where(F.col("near") | (F.col("place") > F.col("first")))
         .groupBy("place.id", "place.text_key")
         .agg(F.collect_set("place.line_no").alias("gone"))
         .select(F.col("id").alias("id2"), F.col("text_key").alias("key2"), "gone")
     )
+    gone = stored(gone, f"{folder}/gone")
     names = [c for c in docs.columns if c.lower() != "n_dropped_lines"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
     text, own = F.col(f"row.`{text_col}`"), F.col(f"row.`{id_col}`")
