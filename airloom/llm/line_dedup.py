@@ -128,7 +128,8 @@ def _read(text: str, made: str, values) -> Column:
             done.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows))
         return pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.struct([(n, pa.int32()) for n in names])))
 
-    return read(text)
+    # Spark would else read each text a second time, to leave out those without lines.
+    return read.asNondeterministic()(text)
 
 
 def _keyed(lines: Lines, min_words: int) -> tuple[np.ndarray, list[pa.Array]]:
