@@ -1,6 +1,6 @@
 import numpy as np
 
-from airloom.llm.line_keys import BLOCK_BYTES, block_keys, half_keys, line_keys, read_lines, run_keys
+from airloom.llm.line_keys import BLOCK_BYTES, block_keys, half_keys, line_keys, read_lines, run_keys, word_keys
 
 
 def test_words_hash_alike_wherever_they_stand():
@@ -30,3 +30,12 @@ def test_lines_share_keys_of_what_an_edit_leaves():
             runs, of_run = run_keys(lines, np.arange(2), 8, 4)
             assert len(set(blocks[of_block == 0]) - set(runs[of_run == 1])) <= 1
     assert len(run_keys(read_lines(b"a b c"), np.arange(1), 8, 4)[0]) == 0
+
+
+def test_repeated_words_of_a_line_get_keys_of_their_own():
+    lines = read_lines(b"a b a b a\n\nb a a b\nc")
+    keys, line = word_keys(lines, 1)
+    assert list(line) == [0] * 5 + [2] * 4 + [3] and len(set(keys[:5])) == 5 and len(set(keys)) == 6
+    assert set(keys[line == 2]) < set(keys[line == 0])
+    pairs, line = word_keys(lines, 2)
+    assert list(line) == [0] * 4 + [2] * 3 and len(set(pairs)) == 5 and not set(pairs) & set(keys)

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import xxhash
 
+from airloom.llm import line_dedup
 from airloom.llm.components import connected_components
 from airloom.llm.line_dedup import MIN_WORDS_NEAR, drop_repeated_lines, within_edits, within_one_word
 from airloom.llm.simhash_dedup import keep_one_of_each_group, near_links, simhash, simhash_groups
@@ -148,3 +149,20 @@ def test_long_lines_may_differ_in_one_word_of_twenty(spark):
     found = {r.doc_id: r.text for r in drop_repeated_lines(docs.repartition(5)).collect()}
     assert [found[i] for i in range(len(lines))] == expected
     assert 20 < expected.count("") < 130
+
+
+def test_lines_that_end_alike_are_not_all_compared(spark, monkeypatch):
+    # Made-up lines: each has 40 words of its own and then the same long, repetitive end; the last is a near copy.
+    texts = [" ".join([f"w{i}x{k}" for k in range(40)] + ["and so on"] * 100) for i in range(300)]
+    texts.append(texts[70].replace("w70x5 ", "new ").replace("w70x20 ", ""))
+    compared, near = [], line_dedup._near
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return near(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_near", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [*texts[:-1], ""]
+    assert 0 < sum(compared) < len(texts)
